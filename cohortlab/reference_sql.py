@@ -1,0 +1,20 @@
+"""Reference SQL kept beside the jobs it describes.
+
+Each ``sql/<name>.sql`` file states, in plain SQL over the raw tables
+(registered as views under their table names), what job ``<name>`` returns.
+The test suite runs them on DuckDB and compares with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_PACKAGE = Path(__file__).resolve().parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL text, for every ``.sql`` file in the package."""
+    out = {}
+    for path in sorted(_PACKAGE.rglob("sql/*.sql")):
+        out[path.stem] = path.read_text()
+    return out

@@ -1,0 +1,26 @@
+"""Every job with reference SQL returns exactly what the SQL returns, on the
+regular and on the dirty copy of the tables."""
+
+import duckdb
+import pytest
+
+from cohortlab import jobs
+from cohortlab.reference_sql import reference_sql
+from tests.conftest import data_root
+from tests.frames import duck_rows, register_tables, spark_rows
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, name, scale):
+    root = data_root(scale)
+    job = getattr(jobs, name)
+    df = job(spark, root)
+    cols, got = spark_rows(df)
+    con = duckdb.connect()
+    register_tables(con, root)
+    want = duck_rows(con, SQL[name], cols)
+    assert len(got) == len(want)
+    assert got == want
