@@ -270,3 +270,15 @@ def currency_preview(spark: SparkSession, root: str) -> DataFrame:
 def currency_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals of cash charged and cash and points spent."""
     return cur.currency_daily_totals(tables.user_currency(spark, root))
+
+
+def retention_dataset_backfill(spark: SparkSession, root: str, out_path: str | None = None,
+                               first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST) -> DataFrame:
+    """Labeled retention rows for every signup day, written one partition per
+    day and resumable; returns the written table. Without ``out_path`` a new
+    folder under the shared working folder is used."""
+    from cohortlab.session import unique_work_path
+    out_path = out_path or unique_work_path(spark, "retention-backfill")
+    ret.retention_backfill(spark, _log(spark, root), tables.user_info(spark, root), out_path,
+                           first, last)
+    return ret.read_backfill(spark, out_path)

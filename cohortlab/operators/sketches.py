@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.session import ship_package
+
 
 def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count from all and
@@ -50,6 +52,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> D
     """
     if min_share <= 1.0 / (k + 1):
         raise ValueError("min_share must exceed 1 / (k + 1)")
+    ship_package(df.sparkSession)
     keyed = df.select(F.col(key).cast("string").alias(key))
     partial = keyed.mapInPandas(_summaries(key, k), "key string, c long").cache()
     try:

@@ -82,3 +82,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files``
+    would: zip it once per application and add it to the context."""
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="cohortlab-pyfiles-")) / "cohortlab.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in pkg.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("cohortlab") / path.relative_to(pkg))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(app)

@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from cohortlab import jobs
+from cohortlab.plans import modeling
 from cohortlab.reference_sql import reference_sql
 from tests.conftest import data_root
 from tests.frames import duck_rows, register_tables, spark_rows
@@ -16,7 +17,7 @@ SQL = reference_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(modeling, name)
     df = job(spark, root)
     cols, got = spark_rows(df)
     con = duckdb.connect()
