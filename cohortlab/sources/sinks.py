@@ -20,9 +20,10 @@ def write_results(df: DataFrame, path: str, compression: str = "gzip",
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       compression: str = "gzip") -> None:
     """Write a table partitioned by the given columns, replacing only the
-    partitions present in ``df``."""
-    (df.repartition(*partition_by)
-       .write.mode("overwrite")
+    partitions present in ``df``. Rows are not shuffled onto one task per
+    partition value: each task writes its own files for the values it holds,
+    so one large day never lands on a single task."""
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", compression)
        .partitionBy(*partition_by)
