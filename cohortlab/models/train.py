@@ -117,20 +117,25 @@ def _gradient_job(laid: DataFrame, network: Network, loss: str) -> tuple[float,
 
 def fit_adam(laid: DataFrame, network: Network, steps: int, learning_rate: float = 0.01,
              loss: str = "log_loss", beta1: float = 0.9, beta2: float = 0.999,
-             epsilon: float = 1e-8) -> tuple[Network, History]:
-    """Full-batch Adam on the mean loss. The history holds the mean loss over
-    all rows before each step, for steps 1..steps."""
+             epsilon: float = 1e-8, l2: float = 0.0) -> tuple[Network, History]:
+    """Full-batch Adam on the mean loss, plus ``l2 / 2`` times the squared
+    weights (not biases) when ``l2`` is set. The history holds the mean loss
+    over all rows before each step, for steps 1..steps."""
     theta = network.flat()
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     history = History()
     current = network
+    weight_mask = np.concatenate([np.concatenate([np.ones(w.size), np.zeros(b.size)])
+                                  for w, b in zip(network.weights, network.biases)])
     for t in range(1, steps + 1):
         total, grad, n = _gradient_job(laid, current, loss)
         if n == 0:
             raise ValueError("no training rows")
         history.add(t, total / n)
         g = grad / n
+        if l2:
+            g = g + l2 * theta * weight_mask
         m = beta1 * m + (1 - beta1) * g
         v = beta2 * v + (1 - beta2) * g * g
         m_hat = m / (1 - beta1 ** t)

@@ -262,10 +262,19 @@ def dense_adam_train(spark: SparkSession, root: str, steps: int = 100, seed: int
 
 # ---- purchase network ------------------------------------------------------
 
+PURCHASE_L2 = 1e-3
+
+
 def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
-                   steps: int = 500, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+                   steps: int = 500, seed: int = SEED, test_share: float = TEST_SHARE,
+                   l2: float = PURCHASE_L2) -> DataFrame:
     """Train the early-purchase network on first-days code counts; predictions
-    for held-out accounts. The model is saved with its code vocabulary."""
+    for held-out accounts. The model is saved with its code vocabulary.
+
+    Buyers are few and the network has thousands of parameters, so the log
+    loss carries a small L2 penalty on the weights; without it the network
+    memorizes the training accounts and does worse than the majority class on
+    held-out ones."""
     from cohortlab.functions.columns import code_column_name
     model_dir = model_dir or default_model_dir(spark, root, "purchase_mlp")
     _, _, _, _, _, buyer_events, non_buyer_events = pur.purchase_groups(tables.game_log(spark, root))
@@ -280,7 +289,7 @@ def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
     shift, scale = train.feature_scaler(laid, "x", len(names))
     net = random_network([len(names), *HIDDEN, 1], seed, init="glorot")
     net.shift, net.scale = shift, scale
-    net, history = train.fit_adam(laid, net, steps, 0.01)
+    net, history = train.fit_adam(laid, net, steps, 0.01, l2=l2)
     store.save_model(spark, net, model_dir, {"model_name": "purchase_mlp",
                                              "vocabulary": vocabulary, "seed": seed})
     store.save_table(history.to_df(spark), model_dir, "history")
@@ -359,3 +368,79 @@ def softmax_minibatch_train(spark: SparkSession, root: str, steps: int = 1000,
     store.save_table(history.to_df(spark), default_model_dir(spark, root, "softmax_sgd"), "history")
     rows = [(kind, i, j, v) for (_, kind, i, j, v) in net.to_rows()]
     return spark.createDataFrame(rows, "kind string, i int, j int, value double")
+
+
+# ---- currency model --------------------------------------------------------
+
+def currency_charge_dataset(currency_days: DataFrame) -> DataFrame:
+    """Per account and day of the loaded days: the day's balances and spending
+    (log1p-scaled) and whether the account charges cash the next loaded day.
+    The last loaded day has no next day and is left out."""
+    from cohortlab.functions.columns import user_key
+    daily = (currency_days.select(*[c for c in currency_days.columns]).distinct()
+             .groupBy(user_key().alias("user_id"), "event_date")
+             .agg(*[F.sum(c).alias(c) for c in ("mycash", "mypoint", "chargecash", "usecash", "usepoint")]))
+    nxt = daily.select("user_id", F.date_sub("event_date", 1).alias("event_date"),
+                       (F.col("chargecash") > 0).cast("int").alias("charges_next_day"))
+    last_day = currency_days.agg(F.max("event_date")).first()[0]
+    labeled = (daily.where(F.col("event_date") < F.lit(last_day))
+                    .join(nxt, ["user_id", "event_date"], "left")
+                    .na.fill(0, ["charges_next_day"]))
+    cols = ["mycash", "mypoint", "chargecash", "usecash", "usepoint"]
+    feats = F.array(*[F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)).cast("double"))
+                      for c in cols])
+    return labeled.select("user_id", "event_date", feats.alias("features"), "charges_next_day")
+
+
+def currency_model_train(spark: SparkSession, root: str, seed: int = SEED,
+                         test_share: float = TEST_SHARE) -> DataFrame:
+    """Logistic regression (MLlib) predicting a cash charge on the next day
+    from one day's balances and spending, over the ten loaded currency days;
+    accounts are split by a seeded hash. Predictions for the test accounts."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from cohortlab.operators.currency import currency_days
+    days = currency_days(tables.user_currency(spark, root), dt.date(2017, 3, 10), 10)
+    data = currency_charge_dataset(days).withColumn("vec", array_to_vector("features"))
+    flag = prepare.test_flag("user_id", seed, test_share)
+    train_part = data.where(~flag).checkpoint(eager=True)
+    model = LogisticRegression(featuresCol="vec", labelCol="charges_next_day", maxIter=100,
+                               regParam=0.0).fit(train_part)
+    scored = model.transform(data.where(flag))
+    return scored.select("user_id", "event_date",
+                         F.element_at(vector_to_array("probability"), 2).alias("probability"),
+                         F.col("prediction").cast("int").alias("prediction"),
+                         F.col("charges_next_day").alias("label"))
+
+
+# ---- the 100-64-10 sketch network -----------------------------------------
+
+SKETCH_HOURS = 100
+
+
+def early_activity_vectors(cohort: DataFrame, hours: int = SKETCH_HOURS) -> DataFrame:
+    """Per registered account, events in each of its first ``hours`` hours
+    after registration (hour 0 first). The per-account map holds at most
+    ``hours`` entries."""
+    age_hours = F.floor((F.unix_timestamp(F.col("ts").cast("timestamp"))
+                         - F.unix_timestamp(F.col("reg_ts").cast("timestamp"))) / 3600).cast("int")
+    counts = (cohort.select("user_id", age_hours.alias("h"))
+                    .where((F.col("h") >= 0) & (F.col("h") < hours))
+                    .groupBy("user_id", "h").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    per_user = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("h", "n"))).alias("m"))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)),
+                      lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    return per_user.select("user_id", vec.alias("features"))
+
+
+def dense_sketch_scores(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Class probabilities and the most probable class of every registered
+    account's first-100-hours activity under the untrained 100-64-10 network
+    (ReLU, then softmax), Glorot-uniform weights from the seed, zero biases."""
+    _, _, _, cohort, _, _, _ = pur.purchase_groups(tables.game_log(spark, root))
+    vectors = early_activity_vectors(cohort)
+    net = random_network([SKETCH_HOURS, 64, 10], seed, init="glorot", hidden="relu", output="softmax")
+    scored = score.score_network(vectors, net, "features", ["user_id"], "user_id string",
+                                 out="probabilities")
+    return scored.select("user_id", "probabilities", score.argmax("probabilities").alias("prediction"))
