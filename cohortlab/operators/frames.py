@@ -1,0 +1,77 @@
+"""General DataFrame helpers used around the jobs: SQL over the log, column
+normalization, null handling, unions of slices and ordering."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def query_log(log: DataFrame, sql: str, view: str = "log", **args) -> DataFrame:
+    """Run SQL over the log registered as a temporary view; ``args`` become
+    named parameters (``:name``) of the statement."""
+    log.createOrReplaceTempView(view)
+    return log.sparkSession.sql(sql, args=args or None)
+
+
+def normalize_columns(df: DataFrame, rename: Mapping[str, str] | None = None,
+                      drop: Iterable[str] = ()) -> DataFrame:
+    """Lower-case every column name, then rename and drop columns."""
+    out = df.toDF(*[c.lower() for c in df.columns])
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    drop = list(drop)
+    return out.drop(*drop) if drop else out
+
+
+def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace nulls with 0 in the given numeric columns."""
+    return df.na.fill(0, list(columns))
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drop rows with a null in any column."""
+    return df.na.drop("any")
+
+
+def within_days(df: DataFrame, n: int, age: str = "age_days") -> DataFrame:
+    """Rows of calendar age at most ``n`` (no lower bound)."""
+    return df.where(F.col(age) <= n)
+
+
+def union_slices(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of slices by column name; a column missing from a slice is null
+    there, and duplicates stay."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(frames))
+
+
+def order_timeline(events: DataFrame) -> DataFrame:
+    """Events sorted by account, then time (a total order needs a tie-breaker
+    column; add one when repeatability matters)."""
+    return events.orderBy("user_id", "ts")
+
+
+def distinct_labels(events: DataFrame, label: str = "buy") -> DataFrame:
+    """Distinct (user_id, label) pairs."""
+    return events.select("user_id", label).distinct()
+
+
+def parse_time(col: str | Column, fmt: str | None = None) -> Column:
+    """Text or dates as timestamps without zone."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.to_timestamp_ntz(col, F.lit(fmt)) if fmt else F.to_timestamp_ntz(col)
+
+
+def day_key(ts: str | Column, as_text: bool = False) -> Column:
+    """The calendar day of an event's own time (not of its folder)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(ts, "yyyy-MM-dd") if as_text else F.to_date(ts)
+
+
+def cast_features(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Features as doubles and the label as int."""
+    return df.withColumns({**{c: F.col(c).cast("double") for c in columns},
+                           label: F.col(label).cast("int")})

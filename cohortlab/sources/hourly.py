@@ -73,12 +73,15 @@ def _content_schema(schema: T.StructType) -> T.StructType:
 
 def scan_hourly_logs(spark: SparkSession, root: str, first_day: str | dt.date,
                      last_day: str | dt.date, mode: str = "strict", layout: str = "hive",
-                     schema: T.StructType = GAME_LOG_SCHEMA) -> HourlyScan:
+                     schema: T.StructType = GAME_LOG_SCHEMA,
+                     ignore_corrupt: bool = False) -> HourlyScan:
     """Read every hour folder of the folder-day range [first_day, last_day].
 
     The folder decides membership, not the event time. ``strict`` raises
     :class:`MissingHoursError` naming every hour of the range that holds no
-    rows; ``tolerant`` reads what exists and reports those hours.
+    rows; ``tolerant`` reads what exists and reports those hours. Unreadable
+    files raise unless ``ignore_corrupt`` is set, in which case they are
+    skipped.
     """
     if mode not in ("strict", "tolerant"):
         raise ValueError("mode is 'strict' or 'tolerant'")
@@ -94,9 +97,11 @@ def scan_hourly_logs(spark: SparkSession, root: str, first_day: str | dt.date,
     if layout == "hive":
         full = T.StructType(content.fields + [T.StructField("dt", T.StringType()),
                                               T.StructField("hh", T.StringType())])
-        frame = spark.read.schema(full).option("basePath", root).parquet(*paths)
+        frame = (spark.read.schema(full).option("basePath", root)
+                      .option("ignoreCorruptFiles", str(ignore_corrupt).lower()).parquet(*paths))
     else:
-        raw = spark.read.schema(content).parquet(*paths)
+        raw = (spark.read.schema(content).option("ignoreCorruptFiles", str(ignore_corrupt).lower())
+                    .parquet(*paths))
         path = F.col("_metadata.file_path")
         frame = raw.select(*content.fieldNames(),
                            F.regexp_extract(path, r"/(\d{4}-\d{2}-\d{2})/\d{2}/[^/]*$", 1).alias("dt"),
