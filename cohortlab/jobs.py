@@ -282,3 +282,49 @@ def retention_dataset_backfill(spark: SparkSession, root: str, out_path: str | N
     ret.retention_backfill(spark, _log(spark, root), tables.user_info(spark, root), out_path,
                            first, last)
     return ret.read_backfill(spark, out_path)
+
+
+# ---- writers ---------------------------------------------------------------
+
+def write_clean_event_log(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the typed events (partitioned by folder day), the rejected rows
+    with their reason, and per-folder-day kept/rejected counts under
+    ``out_dir``; returns the counts."""
+    log = _log(spark, root)
+    clean, rejected = ev.clean_event_log(log, tables.log_codes(spark, root))
+    from cohortlab.sources.sinks import write_partitioned, write_results
+    write_partitioned(clean, f"{out_dir}/events", ["dt"])
+    write_results(rejected, f"{out_dir}/rejected")
+    write_results(ev.clean_counts_by_folder_day(log), f"{out_dir}/counts")
+    return spark.read.parquet(f"{out_dir}/counts")
+
+
+def write_user_day_features(spark: SparkSession, root: str, out_path: str,
+                            first_day: dt.date | None = None,
+                            last_day: dt.date | None = None) -> None:
+    """Write the daily feature table partitioned by event_date. With a day
+    range, only those days are recomputed and replaced; other days stay."""
+    from cohortlab.functions.columns import ntz_literal
+    from cohortlab.sources.sinks import write_partitioned
+    log = _log(spark, root)
+    if first_day is not None:
+        lo = dt.datetime.combine(first_day, dt.time())
+        hi = dt.datetime.combine((last_day or first_day) + dt.timedelta(days=1), dt.time())
+        log = log.where((F.col("now_2") >= ntz_literal(lo)) & (F.col("now_2") < ntz_literal(hi)))
+    write_partitioned(feat.user_day_features(log), out_path, ["event_date"])
+
+
+def write_purchase_dataset(spark: SparkSession, root: str, out_dir: str) -> list[str]:
+    """Write the purchase dataset in map form, its code vocabulary (sorted as
+    text) and the wide zero-filled table over that vocabulary; returns the
+    vocabulary."""
+    from cohortlab.sources.sinks import write_results
+    counts = pur.labeled_code_counts(labeled_events(spark, root)).checkpoint(eager=True)
+    vocabulary = sorted(r["code"] for r in counts.select("code").distinct().collect())
+    write_results(pur.code_count_maps(counts), f"{out_dir}/dataset")
+    from cohortlab.functions.columns import code_column_name
+    rows = [(i, c, code_column_name(c)) for i, c in enumerate(vocabulary)]
+    write_results(spark.createDataFrame(rows, "position int, code string, column_name string"),
+                  f"{out_dir}/vocabulary")
+    write_results(pur.wide_counts(counts, vocabulary), f"{out_dir}/wide")
+    return vocabulary

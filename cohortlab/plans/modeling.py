@@ -184,6 +184,9 @@ def fit_retention(spark: SparkSession, dataset: DataFrame, model_dir: str, steps
     store.save_model(spark, net, model_dir, {"model_name": "retention_mlp",
                                              "features": list(FEATURE_NAMES), "seed": seed})
     store.save_table(history.to_df(spark), model_dir, "history")
+    store.save_table(spark.createDataFrame([("retention_mlp", *r) for r in net.to_rows()],
+                                           "model_name string, " + store.PARAM_SCHEMA),
+                     model_dir, "export")
     predictions = _predict(test_part, net, "survival")
     _save_metrics(spark, predictions, "survival", model_dir)
     return predictions
