@@ -219,28 +219,28 @@ def days_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     return pur.days_to_first_purchase(summary)
 
 
+def _labeled(spark, root):
+    return pur.purchase_labels(_log(spark, root))
+
+
 def pre_purchase_events(spark: SparkSession, root: str) -> DataFrame:
     """Early buyers' events strictly before their first purchase."""
-    _, _, _, _, _, buyer_events, _ = _groups(spark, root)
-    return buyer_events
+    return _labeled(spark, root).where(F.col("buy") == 1).select("user_id", "ts", "code", "age_days")
 
 
 def non_buyer_early_events(spark: SparkSession, root: str) -> DataFrame:
     """Non-buyers' events within three days of registering."""
-    _, _, _, _, _, _, non_buyer_events = _groups(spark, root)
-    return non_buyer_events
+    return _labeled(spark, root).where(F.col("buy") == 0).select("user_id", "ts", "code", "age_days")
 
 
 def labeled_events(spark: SparkSession, root: str) -> DataFrame:
     """Buyers' pre-purchase and non-buyers' early events with the buy label."""
-    _, _, _, _, _, buyer_events, non_buyer_events = _groups(spark, root)
-    return pur.labeled_events(buyer_events, non_buyer_events)
+    return _labeled(spark, root).select("user_id", "ts", "code", "buy")
 
 
 def purchase_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Mean per-account event counts of buyers and non-buyers, by code."""
-    _, _, _, _, _, buyer_events, non_buyer_events = _groups(spark, root)
-    return pur.compare_profiles(buyer_events, non_buyer_events)
+    return pur.profiles_by_label(_labeled(spark, root))
 
 
 def purchase_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -156,7 +156,8 @@ def event_sequence(events: DataFrame, chunk: str = "hour") -> DataFrame:
     account's earlier chunks. The per-chunk counts are small, and the big side
     is shuffled once, by (user, chunk).
     """
-    chunked = events.withColumn("chunk", F.date_trunc(chunk, "ts"))
+    pattern = {"hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd"}[chunk]
+    chunked = events.withColumn("chunk", F.date_format("ts", pattern))
     counts = chunked.groupBy("user_id", "chunk").agg(F.count(F.lit(1)).alias("chunk_n"))
     earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)

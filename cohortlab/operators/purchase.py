@@ -180,3 +180,43 @@ def purchase_groups(log: DataFrame, days: int = EARLY_DAYS):
     buyer_events = pre_purchase_events(cohort, first)
     non_buyer_events = non_buyer_early_events(cohort, summary, days)
     return events, regs, summary, cohort, first, buyer_events, non_buyer_events
+
+
+def account_status(regs: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row per registered account: registration, its first purchase of
+    any age and its first early purchase (null when none)."""
+    return regs.select("user_id", "reg_ts", "reg_date").join(
+        summary.select("user_id", "first_any_ts", "first_early_ts"), "user_id", "left")
+
+
+def labeled_stream(events: DataFrame, status: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
+    """Cohort events with ``buy``: 1 for an early buyer's events strictly
+    before its first purchase, 0 for a non-buyer's events of age at most
+    ``days``; other events are dropped. One join of the events with the
+    per-account status table (many events to one status row) gives both
+    groups, their ages and the label."""
+    joined = events.join(status, "user_id").withColumn(
+        "age_days", F.datediff("event_date", "reg_date"))
+    buy = (F.when(F.col("first_early_ts").isNotNull() & (F.col("ts") < F.col("first_early_ts")), F.lit(1))
+            .when(F.col("first_any_ts").isNull() & (F.col("age_days") <= days), F.lit(0)))
+    return (joined.withColumn("buy", buy).where(F.col("buy").isNotNull())
+                  .select("user_id", "ts", "code", "age_days", "buy"))
+
+
+def profiles_by_label(labeled: DataFrame) -> DataFrame:
+    """code, buyer_mean, non_buyer_mean from labeled events in one grouping:
+    per-account counts, then the mean of each group per code; codes never
+    seen among buyers are left out."""
+    counts = labeled_code_counts(labeled)
+    means = counts.groupBy("code").agg(
+        F.avg(F.when(F.col("buy") == 1, F.col("n"))).alias("buyer_mean"),
+        F.avg(F.when(F.col("buy") == 0, F.col("n"))).alias("non_buyer_mean"))
+    return means.where(F.col("buyer_mean").isNotNull())
+
+
+def purchase_labels(log: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
+    """The labeled stream of a raw log."""
+    from cohortlab.operators.events import registrations
+    regs = registrations(log)
+    status = account_status(regs, purchase_summary(log, regs, days))
+    return labeled_stream(behavior_events(log), status, days)

@@ -280,8 +280,7 @@ def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
     held-out ones."""
     from cohortlab.functions.columns import code_column_name
     model_dir = model_dir or default_model_dir(spark, root, "purchase_mlp")
-    _, _, _, _, _, buyer_events, non_buyer_events = pur.purchase_groups(tables.game_log(spark, root))
-    labeled = pur.labeled_events(buyer_events, non_buyer_events)
+    labeled = pur.purchase_labels(tables.game_log(spark, root))
     counts = pur.labeled_code_counts(labeled).checkpoint(eager=True)
     vocabulary = sorted(r["code"] for r in counts.select("code").distinct().collect())
     wide = pur.wide_counts(counts, vocabulary)
@@ -426,8 +425,7 @@ def early_activity_vectors(cohort: DataFrame, hours: int = SKETCH_HOURS) -> Data
     """Per registered account, events in each of its first ``hours`` hours
     after registration (hour 0 first). The per-account map holds at most
     ``hours`` entries."""
-    age_hours = F.floor((F.unix_timestamp(F.col("ts").cast("timestamp"))
-                         - F.unix_timestamp(F.col("reg_ts").cast("timestamp"))) / 3600).cast("int")
+    age_hours = F.floor(F.timestamp_diff("SECOND", F.col("reg_ts"), F.col("ts")) / 3600).cast("int")
     counts = (cohort.select("user_id", age_hours.alias("h"))
                     .where((F.col("h") >= 0) & (F.col("h") < hours))
                     .groupBy("user_id", "h").agg(F.count(F.lit(1)).cast("double").alias("n")))
