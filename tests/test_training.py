@@ -150,7 +150,6 @@ def test_softmax_minibatch_recipe_is_finite_and_repeatable(spark, sf001):
     assert all(math.isfinite(r[3]) for r in a)
 
 
-@pytest.mark.slow
 def test_purchase_train_job_meets_majority_bar(spark, sf001):
     model_dir = tempfile.mkdtemp(prefix="purchase-") + "/m"
     rows = modeling.purchase_train(spark, sf001, model_dir).collect()
