@@ -54,3 +54,24 @@ def test_clean_log_quarantines_with_reason(spark, odd):
     assert total[0] == events.count() and total[1] == rejected.count()
     reasons = {r[0] for r in rejected.select("reject_reason").distinct().collect()}
     assert reasons <= {"null_user", "null_time", "null_log_id"} and reasons
+
+
+def test_backfill_resumes_and_replaces_days(spark, sf0001):
+    from cohortlab.sources import tables
+    log, users = tables.game_log(spark, sf0001), tables.user_info(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="backfill-") + "/b"
+    written = ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-04", days_per_job=2)
+    assert written == ["2017-03-01", "2017-03-02", "2017-03-03", "2017-03-04"]
+    # a later call with a wider range only builds the missing days
+    written = ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=2)
+    assert written == ["2017-03-05", "2017-03-06"]
+    table = ret.read_backfill(spark, out)
+    n_rows = table.count()
+    assert n_rows == table.select("user_id").distinct().count()
+    for day in ["2017-03-02", "2017-03-06"]:
+        one = jobs.retention_dataset(spark, sf0001, day, day)
+        got = table.where(F.col("signup_date") == day).drop("signup_date")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, one.collect()))
+    # rebuilding without resume replaces each day's partition, never doubling it
+    ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=3, resume=False)
+    assert ret.read_backfill(spark, out).count() == n_rows
