@@ -102,17 +102,51 @@ def run_to_end(updates: DataFrame, table: str, checkpoint: str, name: str | None
         raise query.exception()
 
 
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name, is_dir in fs.list_children(spark, table)
+                  if is_dir and name.startswith("batch_id="))
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    marks = [int(name.split("=", 1)[1]) for name, is_dir in
+             fs.list_children(spark, f"{table.rstrip('/')}_snapshots")
+             if is_dir and name.startswith("upto=")
+             and fs.exists(spark, f"{table.rstrip('/')}_snapshots/{name}/_SUCCESS")]
+    return max(marks) if marks else None
+
+
 def current_rows(spark: SparkSession, table: str, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame | None:
-    """The latest row per key of a change table (None before any batch)."""
-    if not any(name.startswith("batch_id=") for name, _ in fs.list_children(spark, table)):
+    """The latest row per key of a change table (None before any batch).
+
+    When a snapshot exists, only the batches after it are read besides it,
+    so reads stay bounded however many batches have run."""
+    ids = _batch_ids(spark, table)
+    if not ids:
         return None
-    changes = spark.read.parquet(table)
+    upto = _latest_snapshot(spark, table)
+    base = table.rstrip("/")
+    changes = spark.read.parquet(base).where(F.col("batch_id") > F.lit(upto if upto is not None else -1))
+    if upto is not None:
+        snap = spark.read.parquet(f"{base}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = snap.select(*keys, *values, "batch_id").unionByName(changes.select(*keys, *values, "batch_id"))
     latest = (changes.groupBy(*keys)
                      .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v")))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_changes(spark: SparkSession, table: str, keys: Sequence[str],
+                     values: Sequence[str]) -> int | None:
+    """Write the current rows as a snapshot covering every batch so far, in a
+    sibling folder; later reads start from it. Returns the batch id covered."""
+    ids = _batch_ids(spark, table)
+    if not ids:
+        return None
+    current = current_rows(spark, table, keys, values)
+    current.write.mode("overwrite").parquet(f"{table.rstrip('/')}_snapshots/upto={ids[-1]}")
+    return ids[-1]
+
+
 def _paths(state_dir: str) -> tuple[str, str]:
     base = state_dir.rstrip("/")
     return f"{base}/changes", f"{base}/checkpoint"

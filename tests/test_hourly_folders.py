@@ -145,3 +145,14 @@ def test_streams_restart_and_match_batch(spark):
     # running again with nothing new changes nothing
     again = streams.maintain_user_day_features(spark, source, state + "/f", 10)
     assert _sorted(again) == _sorted(feats)
+
+
+def test_snapshot_keeps_current_rows(spark):
+    from cohortlab.functions.catalog import FEATURE_NAMES
+    root, _ = build_tree()
+    state = tempfile.mkdtemp(prefix="stream-snap-")
+    before = _sorted(streams.maintain_user_day_features(spark, root, state, 12))
+    table = state + "/changes"
+    keys = ["event_date", "user_id"]
+    assert streams.snapshot_changes(spark, table, keys, FEATURE_NAMES) is not None
+    assert _sorted(streams.current_rows(spark, table, keys, FEATURE_NAMES)) == before
