@@ -245,7 +245,12 @@ def retention_rescore(spark: SparkSession, root: str, model_dir: str | None = No
     vectors = vectors_of(retention_table(spark, root, day, day))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
     laid = _laid(train_part, "survival")
-    net, _ = train.fit_adam(laid, net, steps, 0.01)
+    saved_loss = train.mean_loss(laid, net)
+    net, history = train.fit_adam(laid, net, steps, 0.01)
+    run_dir = f"{model_dir.rstrip('/')}_rescore"
+    store.save_table(history.to_df(spark), run_dir, "history")
+    store.save_table(spark.createDataFrame([(float(saved_loss),)], "saved_model_loss double"),
+                     run_dir, "start")
     return _predict(test_part, net, "survival")
 
 

@@ -107,9 +107,13 @@ def test_retention_train_job_meets_majority_bar(spark, sf001):
 def test_rescore_resumes_from_saved_parameters(spark, sf001):
     model_dir = tempfile.mkdtemp(prefix="retention-model-") + "/m"
     modeling.retention_train(spark, sf001, model_dir).collect()
+    saved = store.load_model(spark, model_dir).flat()
     out = modeling.retention_rescore(spark, sf001, model_dir).collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in out)
-    assert store.model_exists(spark, model_dir)
+    assert np.array_equal(store.load_model(spark, model_dir).flat(), saved)
+    history = spark.read.parquet(model_dir + "_rescore/history").orderBy("step").collect()
+    start = spark.read.parquet(model_dir + "_rescore/start").first()["saved_model_loss"]
+    assert len(history) == 300 and math.isclose(history[0]["loss"], start, rel_tol=1e-12)
 
 
 def test_dense_adam_recipe_does_not_increase_loss(spark, sf001):
