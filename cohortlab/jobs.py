@@ -328,3 +328,9 @@ def write_purchase_dataset(spark: SparkSession, root: str, out_dir: str) -> list
                   f"{out_dir}/vocabulary")
     write_results(pur.wide_counts(counts, vocabulary), f"{out_dir}/wide")
     return vocabulary
+
+
+def signup_day_profile(spark: SparkSession, root: str, first: dt.date = SPAN_FIRST,
+                       last: dt.date = SPAN_LAST) -> DataFrame:
+    """Per signup day: accounts, mean signup-day features, retained share."""
+    return ret.signup_day_profile(_log(spark, root), tables.user_info(spark, root), first, last)

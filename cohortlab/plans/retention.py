@@ -112,3 +112,15 @@ def retention_backfill(spark: SparkSession, log: DataFrame, users: DataFrame, ou
 def read_backfill(spark: SparkSession, out_path: str) -> DataFrame:
     df = spark.read.schema(BACKFILL_SCHEMA).parquet(out_path)
     return df.select("signup_date", "user_id", *FEATURE_NAMES, "lifetime_days", "survival")
+
+
+def signup_day_profile(log: DataFrame, users: DataFrame, first: str | dt.date,
+                       last: str | dt.date) -> DataFrame:
+    """Per signup day of [first, last]: accounts, the mean of each zero-filled
+    signup-day feature and the retained share, to watch the model's input
+    and label drift from cohort to cohort."""
+    labeled = label_retention(retention_features(log, users, first, last))
+    return (labeled.groupBy("signup_date")
+                   .agg(F.count(F.lit(1)).alias("accounts"),
+                        *[F.avg(n).alias(f"mean_{n}") for n in FEATURE_NAMES],
+                        F.avg("survival").alias("retained_share")))
