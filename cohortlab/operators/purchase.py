@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.catalog import CASH_PURCHASE
 from cohortlab.functions.columns import code_column_name
 from cohortlab.operators.events import behavior_events, behavior_events_of, user_code_counts
+from cohortlab.operators.small import join_many_to_one
 
 EARLY_DAYS = 3
 
@@ -27,10 +28,10 @@ EARLY_DAYS = 3
 def cohort_events(events: DataFrame, regs: DataFrame) -> DataFrame:
     """Behavior events of registered accounts with reg_ts and calendar age.
 
-    Many events meet one registration row per account; a busy account is
-    split across tasks by adaptive skew-join handling.
+    Many events meet one registration row per account; busy accounts are
+    salted so their events spread over many tasks.
     """
-    return (events.join(regs.select("user_id", "reg_ts", "reg_date"), "user_id")
+    return (join_many_to_one(events, regs.select("user_id", "reg_ts", "reg_date"), "user_id")
                   .select("user_id", "ts", "code", "reg_ts",
                           F.datediff("event_date", "reg_date").alias("age_days")))
 
@@ -193,9 +194,9 @@ def labeled_stream(events: DataFrame, status: DataFrame, days: int = EARLY_DAYS)
     """Cohort events with ``buy``: 1 for an early buyer's events strictly
     before its first purchase, 0 for a non-buyer's events of age at most
     ``days``; other events are dropped. One join of the events with the
-    per-account status table (many events to one status row) gives both
-    groups, their ages and the label."""
-    joined = events.join(status, "user_id").withColumn(
+    per-account status table (many events to one status row, busy accounts
+    salted) gives both groups, their ages and the label."""
+    joined = join_many_to_one(events, status, "user_id").withColumn(
         "age_days", F.datediff("event_date", "reg_date"))
     buy = (F.when(F.col("first_early_ts").isNotNull() & (F.col("ts") < F.col("first_early_ts")), F.lit(1))
             .when(F.col("first_any_ts").isNull() & (F.col("age_days") <= days), F.lit(0)))

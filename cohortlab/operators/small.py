@@ -31,3 +31,38 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     if bounded_rows(small, limit):
         small = F.broadcast(small)
     return big.join(small, list(on), how)
+
+
+HOT_KEY_SUPPORT = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
+    """Keys that may hold at least ``support`` of the rows, from Spark's
+    frequent-items sketch: one pass over the key column, at most 1 / support
+    keys returned (false positives possible, no misses)."""
+    row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support).first()
+    return [k for k in (row[0] if row else []) if k is not None]
+
+
+def join_many_to_one(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                     support: float = HOT_KEY_SUPPORT, salts: int | None = None) -> DataFrame:
+    """Join many ``big`` rows per key with at most one ``small`` row per key,
+    salting hot keys.
+
+    Rows of hot keys (each possibly a large share of ``big``) get a salt from
+    a hash of the whole row, so the same row always gets the same salt, also
+    when a task is recomputed; the small side's rows for those keys are
+    repeated once per salt (at most hot keys times salts rows). Other keys use
+    salt 0. The join on (key, salt) spreads a hot key over ``salts`` tasks
+    with one scan and one shuffle per side, and returns exactly the plain join.
+    """
+    hot = hot_keys(big, key, support)
+    if not hot:
+        return big.join(small, key, how)
+    n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(n)))
+                                          .otherwise(F.lit(0)).cast("int"))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

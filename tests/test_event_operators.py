@@ -115,3 +115,27 @@ def test_one_hot_nulls_outside_range(spark):
     got = {r["vec_id"]: r["v"] for r in df.select("vec_id", prepare.one_hot("label").alias("v")).collect()}
     assert got[1] == [0, 0, 0, 1, 0, 0, 0, 0, 0, 0]
     assert got[2] is None and got[3] is None and got[4] is None
+
+
+def test_many_to_one_join_splits_hot_keys(spark):
+    from cohortlab.operators.small import hot_keys, join_many_to_one
+    events = _skewed_events(spark, seed=5).withColumn(
+        "user_id", F.when(F.col("code") == "1-2", None).otherwise(F.col("user_id")))
+    small = events.select("user_id").where("user_id is not null").distinct().withColumn("tag", F.length("user_id"))
+    assert "busy" in hot_keys(events, "user_id")
+    for how in ["inner", "left", "left_anti"]:
+        got = join_many_to_one(events, small, "user_id", how)
+        want = events.join(small, "user_id", how)
+        assert (sorted(map(tuple, got.select(*want.columns).collect()), key=repr)
+                == sorted(map(tuple, want.collect()), key=repr))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        salted = join_many_to_one(events.repartition(4), small, "user_id", salts=6)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [user_id" in plan and "_salt" in plan
+        salts = salted.where("user_id = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(salts) > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
