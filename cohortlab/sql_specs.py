@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs it describes.
+"""SQL statements of what the jobs return, kept beside the jobs.
 
 Each ``sql/<name>.sql`` file states, in plain SQL over the raw tables
 (registered as views under their table names), what job ``<name>`` returns.
@@ -12,8 +12,8 @@ from pathlib import Path
 _PACKAGE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text, for every ``.sql`` file in the package."""
+def sql_specs() -> dict[str, str]:
+    """Job name -> SQL text, for every ``sql/<name>.sql`` file in the package."""
     out = {}
     for path in sorted(_PACKAGE.rglob("sql/*.sql")):
         out[path.stem] = path.read_text()

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the
+"""Every job with an SQL statement returns exactly what the SQL returns, on the
 regular and on the dirty copy of the tables."""
 
 import duckdb
@@ -6,16 +6,16 @@ import pytest
 
 from cohortlab import jobs
 from cohortlab.plans import modeling
-from cohortlab.reference_sql import reference_sql
+from cohortlab.sql_specs import sql_specs
 from tests.conftest import data_root
 from tests.frames import duck_rows, register_tables, spark_rows
 
-SQL = reference_sql()
+SQL = sql_specs()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     root = data_root(scale)
     job = getattr(jobs, name, None) or getattr(modeling, name)
     df = job(spark, root)
