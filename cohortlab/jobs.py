@@ -334,3 +334,9 @@ def signup_day_profile(spark: SparkSession, root: str, first: dt.date = SPAN_FIR
                        last: dt.date = SPAN_LAST) -> DataFrame:
     """Per signup day: accounts, mean signup-day features, retained share."""
     return ret.signup_day_profile(_log(spark, root), tables.user_info(spark, root), first, last)
+
+
+def first_hours_curve(spark: SparkSession, root: str, hours: int = 100) -> DataFrame:
+    """Per registration day, mean events per account in each early hour."""
+    _, regs, _, cohort, _, _, _ = _groups(spark, root)
+    return pur.first_hours_curve(regs, cohort, hours)

@@ -221,3 +221,25 @@ def purchase_labels(log: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     regs = registrations(log)
     status = account_status(regs, purchase_summary(log, regs, days))
     return labeled_stream(behavior_events(log), status, days)
+
+
+def first_hours_activity(cohort: DataFrame, hours: int = 100) -> DataFrame:
+    """Per registration day and hour since registering (0 .. hours-1): the
+    registered accounts of that day and their mean number of behavior events
+    in that hour, accounts without events counting as zero."""
+    age_hours = F.floor(F.timestamp_diff("SECOND", F.col("reg_ts"), F.col("ts")) / 3600).cast("int")
+    per_hour = (cohort.select("user_id", F.to_date("reg_ts").alias("reg_date"), age_hours.alias("hour"))
+                      .where((F.col("hour") >= 0) & (F.col("hour") < hours))
+                      .groupBy("reg_date", "hour").agg(F.count(F.lit(1)).alias("events")))
+    return per_hour
+
+
+def first_hours_curve(regs: DataFrame, cohort: DataFrame, hours: int = 100) -> DataFrame:
+    """The onboarding curve: reg_date, hour, accounts, mean_events."""
+    accounts = regs.groupBy("reg_date").agg(F.count(F.lit(1)).alias("accounts"))
+    grid = accounts.select("reg_date", "accounts",
+                           F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour"))
+    counts = first_hours_activity(cohort, hours)
+    return (grid.join(counts, ["reg_date", "hour"], "left")
+                .select("reg_date", "hour", "accounts",
+                        (F.coalesce(F.col("events"), F.lit(0)) / F.col("accounts")).alias("mean_events")))
