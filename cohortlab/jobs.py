@@ -186,26 +186,23 @@ def _groups(spark, root):
 
 def cohort_events(spark: SparkSession, root: str) -> DataFrame:
     """Behavior events of registered accounts with registration time and age."""
-    _, _, _, cohort, _, _, _ = _groups(spark, root)
-    return cohort
+    return _groups(spark, root).cohort
 
 
 def first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """First cash purchase within three calendar days of registering."""
-    _, _, _, _, first, _, _ = _groups(spark, root)
-    return first
+    return _groups(spark, root).first
 
 
 def last_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Latest cash purchase and purchase count of registered accounts."""
-    _, _, summary, _, _, _, _ = _groups(spark, root)
-    return pur.last_purchase(summary)
+    return pur.last_purchase(_groups(spark, root).summary)
 
 
 def purchase_classes(spark: SparkSession, root: str) -> DataFrame:
     """Early buyer, late buyer or non-buyer for every registered account."""
-    _, regs, summary, _, _, _, _ = _groups(spark, root)
-    return pur.purchase_classes(regs, summary)
+    frames = _groups(spark, root)
+    return pur.purchase_classes(frames.regs, frames.summary)
 
 
 def purchase_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -215,8 +212,7 @@ def purchase_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def days_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Accounts by calendar age of their first cash purchase."""
-    _, _, summary, _, _, _, _ = _groups(spark, root)
-    return pur.days_to_first_purchase(summary)
+    return pur.days_to_first_purchase(_groups(spark, root).summary)
 
 
 def _labeled(spark, root):
@@ -338,5 +334,5 @@ def signup_day_profile(spark: SparkSession, root: str, first: dt.date = SPAN_FIR
 
 def first_hours_curve(spark: SparkSession, root: str, hours: int = 100) -> DataFrame:
     """Per registration day, mean events per account in each early hour."""
-    _, regs, _, cohort, _, _, _ = _groups(spark, root)
-    return pur.first_hours_curve(regs, cohort, hours)
+    frames = _groups(spark, root)
+    return pur.first_hours_curve(frames.regs, frames.cohort, hours)

@@ -13,6 +13,7 @@ windows of different lengths, so event counts carry some of the label.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,18 +170,30 @@ def wide_counts(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
                  .select("user_id", *cols, "buy"))
 
 
-def purchase_groups(log: DataFrame, days: int = EARLY_DAYS):
-    """The building blocks of the purchase jobs from one raw log:
-    (events, regs, summary, cohort, first, buyer_events, non_buyer_events)."""
+@dataclass
+class PurchaseFrames:
+    """The building blocks of the purchase jobs for one raw log (all lazy)."""
+
+    events: DataFrame            # behavior events
+    regs: DataFrame              # earliest registration per account
+    summary: DataFrame           # per registered buyer: first, first early, last, count
+    cohort: DataFrame            # behavior events of registered accounts, with age
+    first: DataFrame             # first early purchase per account
+    buyer_events: DataFrame      # early buyers' events before their first purchase
+    non_buyer_events: DataFrame  # non-buyers' events of age at most the early limit
+
+
+def purchase_groups(log: DataFrame, days: int = EARLY_DAYS) -> PurchaseFrames:
+    """All building blocks of the purchase jobs from one raw log."""
     from cohortlab.operators.events import registrations
     events = behavior_events(log)
     regs = registrations(log)
     summary = purchase_summary(log, regs, days)
     cohort = cohort_events(events, regs)
     first = first_purchase(summary)
-    buyer_events = pre_purchase_events(cohort, first)
-    non_buyer_events = non_buyer_early_events(cohort, summary, days)
-    return events, regs, summary, cohort, first, buyer_events, non_buyer_events
+    return PurchaseFrames(events, regs, summary, cohort, first,
+                          pre_purchase_events(cohort, first),
+                          non_buyer_early_events(cohort, summary, days))
 
 
 def account_status(regs: DataFrame, summary: DataFrame) -> DataFrame:

@@ -444,8 +444,7 @@ def dense_sketch_scores(spark: SparkSession, root: str, seed: int = SEED) -> Dat
     """Class probabilities and the most probable class of every registered
     account's first-100-hours activity under the untrained 100-64-10 network
     (ReLU, then softmax), Glorot-uniform weights from the seed, zero biases."""
-    _, _, _, cohort, _, _, _ = pur.purchase_groups(tables.game_log(spark, root))
-    vectors = early_activity_vectors(cohort)
+    vectors = early_activity_vectors(pur.purchase_groups(tables.game_log(spark, root)).cohort)
     net = random_network([SKETCH_HOURS, 64, 10], seed, init="glorot", hidden="relu", output="softmax")
     scored = score.score_network(vectors, net, "features", ["user_id"], "user_id string",
                                  out="probabilities")

@@ -61,9 +61,10 @@ def _purchase_log(spark):
 
 
 def test_purchase_behavior_hand_case(spark):
-    _, regs, summary, _, _, buyer_events, non_buyer_events = pur.purchase_groups(_purchase_log(spark))
+    frames = pur.purchase_groups(_purchase_log(spark))
+    regs, summary = frames.regs, frames.summary
     got = {r["code"]: (r["buyer_mean"], r["non_buyer_mean"])
-           for r in pur.compare_profiles(buyer_events, non_buyer_events).collect()}
+           for r in pur.compare_profiles(frames.buyer_events, frames.non_buyer_events).collect()}
     assert got == {"1-1": (1.0, 1.0), "3-2": (2.0, 1.0), "6-100": (1.0, None)}
     labeled = pur.purchase_labels(_purchase_log(spark))
     single = {r["code"]: (r["buyer_mean"], r["non_buyer_mean"]) for r in pur.profiles_by_label(labeled).collect()}
@@ -74,8 +75,8 @@ def test_purchase_behavior_hand_case(spark):
 
 
 def test_purchase_dataset_wide_hand_case(spark):
-    _, _, _, _, _, buyer_events, non_buyer_events = pur.purchase_groups(_purchase_log(spark))
-    labeled = pur.labeled_events(buyer_events, non_buyer_events)
+    frames = pur.purchase_groups(_purchase_log(spark))
+    labeled = pur.labeled_events(frames.buyer_events, frames.non_buyer_events)
     vocab = pur.code_vocabulary(labeled)
     assert vocab == ["1-1", "10-100", "3-2", "6-100"]
     wide = pur.wide_counts(pur.labeled_code_counts(labeled), vocab)
