@@ -13,7 +13,7 @@ windows of different lengths, so event counts carry some of the label.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,30 +170,41 @@ def wide_counts(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
                  .select("user_id", *cols, "buy"))
 
 
-@dataclass
 class PurchaseFrames:
-    """The building blocks of the purchase jobs for one raw log (all lazy)."""
+    """The building blocks of the purchase jobs for one raw log.
 
-    events: DataFrame            # behavior events
-    regs: DataFrame              # earliest registration per account
-    summary: DataFrame           # per registered buyer: first, first early, last, count
-    cohort: DataFrame            # behavior events of registered accounts, with age
-    first: DataFrame             # first early purchase per account
-    buyer_events: DataFrame      # early buyers' events before their first purchase
-    non_buyer_events: DataFrame  # non-buyers' events of age at most the early limit
+    All frames are lazy; the ones built on the salted cohort join (which
+    first looks for hot accounts with a small job) are made on first use, so
+    jobs that need only registrations and purchases never pay for it.
+    """
+
+    def __init__(self, log: DataFrame, days: int = EARLY_DAYS):
+        from cohortlab.operators.events import registrations
+        self.days = days
+        self.events = behavior_events(log)                          # behavior events
+        self.regs = registrations(log)                              # earliest registration
+        self.summary = purchase_summary(log, self.regs, days)       # per buyer: first, first early, last, count
+        self.first = first_purchase(self.summary)                   # first early purchase
+
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """Behavior events of registered accounts, with registration and age."""
+        return cohort_events(self.events, self.regs)
+
+    @cached_property
+    def buyer_events(self) -> DataFrame:
+        """Early buyers' events before their first purchase."""
+        return pre_purchase_events(self.cohort, self.first)
+
+    @cached_property
+    def non_buyer_events(self) -> DataFrame:
+        """Non-buyers' events of age at most the early limit."""
+        return non_buyer_early_events(self.cohort, self.summary, self.days)
 
 
 def purchase_groups(log: DataFrame, days: int = EARLY_DAYS) -> PurchaseFrames:
     """All building blocks of the purchase jobs from one raw log."""
-    from cohortlab.operators.events import registrations
-    events = behavior_events(log)
-    regs = registrations(log)
-    summary = purchase_summary(log, regs, days)
-    cohort = cohort_events(events, regs)
-    first = first_purchase(summary)
-    return PurchaseFrames(events, regs, summary, cohort, first,
-                          pre_purchase_events(cohort, first),
-                          non_buyer_early_events(cohort, summary, days))
+    return PurchaseFrames(log, days)
 
 
 def account_status(regs: DataFrame, summary: DataFrame) -> DataFrame:
