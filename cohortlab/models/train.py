@@ -164,31 +164,39 @@ def feature_scaler(df: DataFrame, features: str, width: int) -> tuple[np.ndarray
 def fit_minibatch_sgd(df: DataFrame, network: Network, steps: int, learning_rate: float,
                       features: str = "x", label: str = "y", batch: str = "batch",
                       n_batches: int = 1, loss: str = "cross_entropy", record_every: int = 100,
-                      batches_per_fetch: int = 10) -> tuple[Network, History]:
+                      batches_per_fetch: int = 10,
+                      max_cached_rows: int = 100_000) -> tuple[Network, History]:
     """Plain gradient descent, step s on batch s mod n_batches, mean loss per batch.
 
     The rows of ``batches_per_fetch`` consecutive batches are fetched per job
-    and ordered by ``key`` so the run is repeatable.
+    and ordered by ``key`` so the run is repeatable. Fetched batches are kept
+    for later cycles while they hold at most ``max_cached_rows`` rows; beyond
+    that, earlier batches are dropped and fetched again when due.
     """
     theta = network.flat()
     current = network
     history = History()
     cached: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    empty: set[int] = set()
     order = ["key"] if "key" in df.columns else [features]
     for s in range(steps):
         b = s % n_batches
+        if b in empty:
+            continue
         if b not in cached:
-            cached.clear()
-            group = list(range(b, min(b + batches_per_fetch, n_batches)))
+            group = [g for g in range(b, min(b + batches_per_fetch, n_batches))
+                     if g not in cached and g not in empty]
             rows = (df.where(F.col(batch).isin(group)).select(batch, features, label, *order)
                       .orderBy(batch, *order).collect())
             by_batch: dict[int, list] = {g: [] for g in group}
             for r in rows:
                 by_batch[r[batch]].append(r)
-            for g, rs in by_batch.items():
-                if rs:
-                    cached[g] = (np.array([r[features] for r in rs], dtype=float),
-                                 np.array([r[label] for r in rs]))
+            fetched = {g: (np.array([r[features] for r in rs], dtype=float), np.array([r[label] for r in rs]))
+                       for g, rs in by_batch.items() if rs}
+            empty.update(g for g, rs in by_batch.items() if not rs)
+            if sum(len(v[1]) for v in cached.values()) + sum(len(v[1]) for v in fetched.values()) > max_cached_rows:
+                cached.clear()
+            cached.update(fetched)
             if b not in cached:
                 continue
         x, y = cached[b]
