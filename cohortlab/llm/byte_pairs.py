@@ -28,8 +28,11 @@ from cohortlab.llm.tables import Batches, map_batches, share_file, slices, with_
 
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-LEXICON_WORDS = 300_000
-CACHED_WORDS = 400_000
+#: Texts in which a space touches other white space or an end, or with a NUL.
+IRREGULAR = regex.compile(r"\s | \s|\A | \Z|\0")
+LEXICON_WORDS = 150_000
+CACHED_WORDS = 300_000
+_NO_PAIR = 1 << 40
 
 
 def byte_symbols() -> dict[str, int]:
@@ -56,6 +59,10 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = map(spell, pair.split(" ") if isinstance(pair, str) else pair)
             self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+        order = sorted(self.merges.items())
+        self.pairs = np.array([a << 32 | b for (a, b), _ in order], dtype=np.int64)
+        self.pair_ranks = np.array([rank for _, (rank, _) in order], dtype=np.int64)
+        self.joined = np.array([i for _, i in self.merges.values()], dtype=np.int64)
         self.bytes = [self.ids[bytes([b])] for b in range(256)]
         self.pieces = {i: p for p, i in self.ids.items()}
         self.pieces |= {i: c.encode() for c, i in self.specials.items()}
@@ -63,21 +70,54 @@ class Vocabulary:
             "(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True)))
             + ")") if self.specials else None
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """Ids of one word: the pair of lowest rank joins first, leftmost first."""
-        whole = self.ids.get(word)
-        ids = [self.bytes[b] for b in word]
-        if len(ids) < 48:
-            while len(ids) > 1:
-                best, at = min((self.merges.get(pair, (1 << 60, -1)), i)
-                               for i, pair in enumerate(itertools.pairwise(ids)))
-                if best[1] < 0:
+    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of each word: the pair of lowest rank joins first, leftmost first.
+        All words take their next step together; long ones go one by one."""
+        found = [self._merge_long([self.bytes[b] for b in w]) if len(w) > 64 else () for w in words]
+        short = [i for i, w in enumerate(words) if 0 < len(w) <= 64]
+        lengths = np.fromiter((len(words[i]) for i in short), np.int64, len(short))
+        owner = np.repeat(np.array(short, dtype=np.int64), lengths)
+        ids = np.array(self.bytes, dtype=np.int64)[
+            np.frombuffer(b"".join(words[i] for i in short), dtype=np.uint8)]
+        ranks = self._ranks(ids, owner, np.arange(len(ids)))
+        while len(ids):
+            heads = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.minimum.reduceat(ranks, heads)
+            sizes = np.diff(heads, append=len(ids))
+            done = best == _NO_PAIR
+            if done.any():
+                for start, size in zip(heads[done].tolist(), sizes[done].tolist()):
+                    found[owner[start]] = tuple(ids[start:start + size].tolist())
+                open_ = np.repeat(~done, sizes)
+                ids, owner, ranks = ids[open_], owner[open_], ranks[open_]
+                best, sizes = best[~done], sizes[~done]
+                if not len(ids):
                     break
-                ids[at:at + 2] = [best[1]]
-                if best[1] == whole:
-                    break
-            return tuple(ids)
-        return self._merge_long(ids)
+            at = np.flatnonzero(ranks == np.repeat(best, sizes))
+            at = at[np.diff(owner[at], prepend=-1) != 0]
+            ids[at] = self.joined[ranks[at]]
+            stay = np.ones(len(ids), dtype=bool)
+            stay[at + 1] = False
+            ids, owner, ranks = ids[stay], owner[stay], ranks[stay]
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = self._ranks(ids, owner, changed)
+        return found
+
+    def _ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Merge ranks of the pairs that start at the given places."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        slot = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        fits = (self.pairs[slot] == pair) & (after > at) & (owner[at] == owner[after])
+        return np.where(fits, self.pair_ranks[slot], _NO_PAIR)
+
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Ids of words that are no special tokens."""
+        parts = [SPLIT.findall(word) for word in words]
+        merged = iter(self.merge([part.encode() for word in parts for part in word]))
+        return [tuple(itertools.chain.from_iterable(itertools.islice(merged, len(word))))
+                for word in parts]
 
     def _merge_long(self, ids: list[int]) -> tuple[int, ...]:
         n = len(ids)
@@ -105,9 +145,12 @@ class Vocabulary:
         return tuple(i for i in ids if i >= 0)
 
     def words(self, text: str) -> list[str]:
-        """The stretches of a text that are encoded apart; special tokens whole."""
+        """A text cut where no pair can join: before each single space, else
+        wherever the pattern splits. Special tokens stand alone."""
         if self.special is None or not self.special.search(text):
-            return SPLIT.findall(text)
+            if IRREGULAR.search(text):
+                return SPLIT.findall(text)
+            return text.replace(" ", "\0 ").split("\0")
         return [word for part in self.special.split(text)
                 for word in ([part] if part in self.specials else SPLIT.findall(part))]
 
@@ -253,9 +296,9 @@ def encode(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_W
     docs = docs.drop("ids")
     name, text = _share_vocabulary(docs, vocabulary_path)
     vocabulary = Vocabulary(text)
-    top = [row.word for row in frequent_words(docs, name, lexicon_words).select("word").collect()]
-    flat = compile_lexicon({w.encode(): vocabulary.merge(w.encode()) for w in top
-                            if w not in vocabulary.specials})
+    top = [row.word for row in frequent_words(docs, name, lexicon_words).select("word").collect()
+           if row.word and row.word not in vocabulary.specials]
+    flat = compile_lexicon(dict(zip((w.encode() for w in top), vocabulary.encode_words(top))))
     lexicon_name = share_file(docs.sparkSession, "lexicon", lambda path: flat.tofile(path))
     schema = with_column(docs, "ids", "array<int>")
 
@@ -267,9 +310,9 @@ def encode(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_W
                 known.clear()
                 known.update({c: (i,) for c, i in vocabulary.specials.items()})
             new = list(set().union(*texts).difference(known))
-            spelled = [w.encode() for w in new]
-            for word, spelling, ids in zip(new, spelled, lexicon.find(spelled)):
-                known[word] = vocabulary.merge(spelling) if ids is None else ids
+            known.update(zip(new, lexicon.find([w.encode() for w in new])))
+            unseen = [w for w in new if known[w] is None]
+            known.update(zip(unseen, vocabulary.encode_words(unseen)))
             ids = [np.fromiter(itertools.chain.from_iterable(map(known.__getitem__, words)),
                                np.int32) for words in texts]
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import byte_pairs, language, pii, warc, word_pieces
+from cohortlab.llm import byte_pairs, language, overlap, pii, repeats, warc, word_pieces
 from cohortlab.llm.tables import read_table
 from cohortlab.session import unique_work_path
 
@@ -57,3 +57,19 @@ def document_piece_counts(spark: SparkSession, root: str) -> DataFrame:
     return word_pieces.piece_counts(
         read_table(spark, root, "documents").select("doc_id", "text"),
         vocabulary_path()).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that benchmark windows cover."""
+    return overlap.benchmark_overlap(
+        read_table(spark, root, "documents").select("doc_id", "text"),
+        read_table(spark, root, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        overlap.is_contaminated().alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that the corpus repeats."""
+    return repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
