@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import byte_pairs, language, overlap, pii, repeats, warc, word_pieces
+from cohortlab.llm import (
+    byte_pairs,
+    language,
+    near_copies,
+    neighbours,
+    overlap,
+    pii,
+    repeats,
+    warc,
+    word_pieces,
+)
 from cohortlab.llm.tables import read_table
 from cohortlab.session import unique_work_path
 
@@ -73,3 +83,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that the corpus repeats."""
     return repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.near_copies(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), "vec_id % 100 = 0")
