@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm import (
     byte_pairs,
     language,
+    likelihood,
     near_copies,
     neighbours,
     overlap,
@@ -93,3 +94,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest(read_table(spark, root, "embeddings"), "vec_id % 100 = 0")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document, learned from four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return likelihood.text_likelihoods(
+        read_table(spark, root, "documents"), fold != 1,
+        os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")).withColumn(
+        "held_out", fold == 1)

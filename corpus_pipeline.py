@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.llm import byte_pairs, jobs, language, pii
+from cohortlab.llm import byte_pairs, jobs, language, near_copies, overlap, pii
 from cohortlab.llm.tables import materialize, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -24,6 +24,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return judged.where(judged["lang_pred"] != language.UNDETERMINED).select(docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near copies."""
+    kept = near_copies.near_copies(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that benchmark passages make up to a twentieth or more."""
+    return overlap.remove_contaminated(docs, read_table(spark, root, "benchmark"))
+
+
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
     return pii.mask(docs).select(docs.columns)
@@ -37,6 +48,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES: list[tuple[str, Stage]] = [
     ("language", identify_language),
+    ("near_copies", keep_one_copy),
+    ("benchmark_text", drop_benchmark_text),
     ("personal_data", redact_personal_data),
     ("tokens", encode_tokens),
 ]
