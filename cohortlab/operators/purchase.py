@@ -18,9 +18,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.catalog import CASH_PURCHASE
-from cohortlab.functions.columns import code_column_name
-from cohortlab.operators.events import behavior_events, behavior_events_of, user_code_counts
+from cohortlab.functions.catalog import CASH_PURCHASE, REGISTER
+from cohortlab.functions.columns import code_column_name, is_any_code, is_code, user_key
+from cohortlab.operators.events import behavior_events, user_code_counts
 from cohortlab.operators.small import join_many_to_one
 
 EARLY_DAYS = 3
@@ -37,17 +37,26 @@ def cohort_events(events: DataFrame, regs: DataFrame) -> DataFrame:
                           F.datediff("event_date", "reg_date").alias("age_days")))
 
 
-def purchase_summary(log: DataFrame, regs: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
-    """Per registered account with a cash purchase: the first purchase of any
-    age, the first of age at most ``days``, the last, and the count."""
-    purchases = behavior_events_of(log, CASH_PURCHASE)
-    aged = purchases.join(regs.select("user_id", "reg_ts", "reg_date"), "user_id").withColumn(
-        "age_days", F.datediff("event_date", "reg_date"))
-    return (aged.groupBy("user_id", "reg_ts", "reg_date")
-                .agg(F.min("ts").alias("first_any_ts"),
-                     F.min(F.when(F.col("age_days") <= days, F.col("ts"))).alias("first_early_ts"),
-                     F.max("ts").alias("last_purchase_ts"),
-                     F.count(F.lit(1)).alias("n_purchases")))
+def account_status(log: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
+    """One row per registered account: registration, first cash purchase of any
+    age, first of age at most ``days`` (null when none), last, and their count.
+
+    Ages have no lower bound, so an account's first purchase is its first early
+    one or it has none. That makes the table one grouping of the registrations
+    and purchases, combined map-side, without a join.
+    """
+    bought = F.when(is_code(CASH_PURCHASE), F.col("now_2"))
+    events = log.where(is_any_code([REGISTER, CASH_PURCHASE]) & F.col("channeluserid").isNotNull()
+                       & F.col("now_2").isNotNull())
+    return (events.groupBy(user_key().alias("user_id"))
+                  .agg(F.min(F.when(is_code(REGISTER), F.col("now_2"))).alias("reg_ts"),
+                       F.min(bought).alias("first_any_ts"),
+                       F.max(bought).alias("last_purchase_ts"),
+                       F.count(bought).alias("n_purchases"))
+                  .where(F.col("reg_ts").isNotNull())
+                  .withColumn("reg_date", F.to_date("reg_ts"))
+                  .withColumn("first_early_ts", F.when(
+                      F.datediff(F.to_date("first_any_ts"), "reg_date") <= days, F.col("first_any_ts"))))
 
 
 def first_purchase(summary: DataFrame) -> DataFrame:
@@ -63,14 +72,12 @@ def last_purchase(summary: DataFrame) -> DataFrame:
     return summary.select("user_id", "last_purchase_ts", "n_purchases")
 
 
-def purchase_classes(regs: DataFrame, summary: DataFrame) -> DataFrame:
+def purchase_classes(status: DataFrame) -> DataFrame:
     """'buyer', 'late_buyer' or 'non_buyer' for every registered account."""
-    flags = summary.select("user_id", "first_early_ts", "first_any_ts")
-    joined = regs.select("user_id", "reg_date").join(flags, "user_id", "left")
     cls = (F.when(F.col("first_early_ts").isNotNull(), F.lit("buyer"))
             .when(F.col("first_any_ts").isNotNull(), F.lit("late_buyer"))
             .otherwise(F.lit("non_buyer")))
-    return joined.select("user_id", "reg_date", cls.alias("class"))
+    return status.select("user_id", "reg_date", cls.alias("class"))
 
 
 def purchase_conversion_daily(classes: DataFrame) -> DataFrame:
@@ -183,7 +190,8 @@ class PurchaseFrames:
         self.days = days
         self.events = behavior_events(log)                          # behavior events
         self.regs = registrations(log)                              # earliest registration
-        self.summary = purchase_summary(log, self.regs, days)       # per buyer: first, first early, last, count
+        self.status = account_status(log, days)                     # registration and purchases
+        self.summary = self.status.where("n_purchases > 0")         # the same of accounts that bought
         self.first = first_purchase(self.summary)                   # first early purchase
 
     @cached_property
@@ -207,13 +215,6 @@ def purchase_groups(log: DataFrame, days: int = EARLY_DAYS) -> PurchaseFrames:
     return PurchaseFrames(log, days)
 
 
-def account_status(regs: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row per registered account: registration, its first purchase of
-    any age and its first early purchase (null when none)."""
-    return regs.select("user_id", "reg_ts", "reg_date").join(
-        summary.select("user_id", "first_any_ts", "first_early_ts"), "user_id", "left")
-
-
 def labeled_stream(events: DataFrame, status: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     """Cohort events with ``buy``: 1 for an early buyer's events strictly
     before its first purchase, 0 for a non-buyer's events of age at most
@@ -241,9 +242,8 @@ def profiles_by_label(labeled: DataFrame) -> DataFrame:
 
 def purchase_labels(log: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     """The labeled stream of a raw log."""
-    from cohortlab.operators.events import registrations
-    regs = registrations(log)
-    status = account_status(regs, purchase_summary(log, regs, days))
+    status = account_status(log, days).select("user_id", "reg_ts", "reg_date", "first_any_ts",
+                                              "first_early_ts")
     return labeled_stream(behavior_events(log), status, days)
 
 

@@ -62,7 +62,6 @@ def _purchase_log(spark):
 
 def test_purchase_behavior_hand_case(spark):
     frames = pur.purchase_groups(_purchase_log(spark))
-    regs, summary = frames.regs, frames.summary
     got = {r["code"]: (r["buyer_mean"], r["non_buyer_mean"])
            for r in pur.compare_profiles(frames.buyer_events, frames.non_buyer_events).collect()}
     assert got == {"1-1": (1.0, 1.0), "3-2": (2.0, 1.0), "6-100": (1.0, None)}
@@ -70,7 +69,7 @@ def test_purchase_behavior_hand_case(spark):
     single = {r["code"]: (r["buyer_mean"], r["non_buyer_mean"]) for r in pur.profiles_by_label(labeled).collect()}
     assert single == got
     assert sorted(r["user_id"] for r in labeled.where("buy = 1").select("user_id").distinct().collect()) == ["a", "f"]
-    classes = {r["user_id"]: r["class"] for r in pur.purchase_classes(regs, summary).collect()}
+    classes = {r["user_id"]: r["class"] for r in pur.purchase_classes(frames.status).collect()}
     assert classes == {"a": "buyer", "b": "late_buyer", "c": "non_buyer", "d": "buyer", "f": "buyer"}
 
 

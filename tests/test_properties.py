@@ -71,7 +71,7 @@ def test_purchase_classes_partition_registered_accounts(spark, draw):
     log = log_frame(spark, _rows(draw))
     frames = pur.purchase_groups(log)
     regs = {r["user_id"] for r in frames.regs.collect()}
-    classes = {r["user_id"]: r["class"] for r in pur.purchase_classes(frames.regs, frames.summary).collect()}
+    classes = {r["user_id"]: r["class"] for r in pur.purchase_classes(frames.status).collect()}
     assert set(classes) == regs
     labeled = pur.purchase_labels(log)
     buyers = {r["user_id"] for r in labeled.where("buy = 1").select("user_id").distinct().collect()}
