@@ -73,5 +73,5 @@ def ntz_literal(value) -> Column:
 def hour_of(ts: str | Column) -> Column:
     """A timestamp without zone truncated to its hour (still without zone)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    # Formatting a zone-less time involves no session time zone.
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:00:00"))
+    # Its own text is cut: formatting would go through the session time zone.
+    return F.to_timestamp_ntz(F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")))

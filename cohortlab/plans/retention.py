@@ -18,7 +18,7 @@ from cohortlab.operators.features import aggregate_features, feature_rows
 from cohortlab.operators.users import lifetime_days, user_table_dedup
 from cohortlab.sources import fs, tables
 from cohortlab.sources.dates import as_date, day_list
-from cohortlab.sources.sinks import write_partitioned, write_results
+from cohortlab.sources.sinks import replace_days, write_results
 
 RETAINED_AFTER_DAYS = 2
 
@@ -84,14 +84,14 @@ def _written_days(spark: SparkSession, out_path: str) -> set[str]:
 
 def retention_backfill(spark: SparkSession, log: DataFrame, users: DataFrame, out_path: str,
                        first: str | dt.date, last: str | dt.date,
-                       days_per_job: int = 7, resume: bool = True) -> list[str]:
+                       days_per_job: int = 7, resume: bool = False) -> list[str]:
     """Build the labeled table for every signup day in [first, last], one
     cohort per day, written as one partition per signup_date.
 
     Days are processed in groups of ``days_per_job``; each group is one job
-    whose commit replaces exactly its days' partitions. With ``resume``, days
-    already written are skipped, so a stopped backfill continues where it
-    stopped. Every account has one signup date, so the per-day cohorts are
+    whose commit replaces exactly its days' partitions, so a new run brings
+    later logins into every day's labels. ``resume`` continues a run that was
+    stopped: days already written are skipped. Every account has one signup date, so the per-day cohorts are
     disjoint and a group of days is computed in one pass. Returns the days
     written by this call.
     """
@@ -105,7 +105,7 @@ def retention_backfill(spark: SparkSession, log: DataFrame, users: DataFrame, ou
             F.col("signup_date").isin([as_date(d) for d in group]))
         labeled = label_retention(features).select(
             "user_id", *FEATURE_NAMES, "lifetime_days", "survival", "signup_date")
-        write_partitioned(labeled, out_path, ["signup_date"])
+        replace_days(labeled, out_path, "signup_date", group)
     return todo
 
 

@@ -31,3 +31,20 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one non-hidden file."""
     return any(not is_dir and not name.startswith(("_", "."))
                for name, is_dir in list_children(spark, path))
+
+
+def file_marks(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file under ``path``, sorted."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    marks, folders = [], [hpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                name = status.getPath()
+                marks.append(f"{name.getParent().getName()}/{name.getName()}:{status.getLen()}:"
+                             f"{status.getModificationTime()}")
+    return sorted(marks)

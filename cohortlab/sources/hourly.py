@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cohortlab.functions.schemas import GAME_LOG_COLUMNS, GAME_LOG_SCHEMA, LOG_CONTENT_SCHEMA
 from cohortlab.sources import fs
 from cohortlab.sources.dates import day_list
-from cohortlab.sources.sinks import write_partitioned
+from cohortlab.sources.sinks import replace_days, write_partitioned
 
 
 class MissingHoursError(RuntimeError):
@@ -126,9 +126,18 @@ class IngestReport:
 INGESTED_SCHEMA = T.StructType(GAME_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
-def _ingested_days(spark: SparkSession, table: str) -> set[str]:
-    return {name.split("=", 1)[1] for name, is_dir in fs.list_children(spark, table)
-            if is_dir and name.startswith("dt=")}
+def _hour_files(spark: SparkSession, source_root: str, day: str, layout: str) -> str:
+    """Names, sizes and times of the files delivered for a folder day."""
+    folder = f"{source_root}/dt={day}" if layout == "hive" else f"{source_root}/{day}"
+    return ";".join(fs.file_marks(spark, folder))
+
+
+def _loaded_from(spark: SparkSession, table: str) -> dict[str, str]:
+    """Per folder day in the table, the files that it was built from."""
+    marks = f"{table}-sources"
+    if not fs.list_children(spark, marks):
+        return {}
+    return {r["dt"]: r["files"] for r in spark.read.schema("files string, dt string").parquet(marks).collect()}
 
 
 def ingest_hourly_logs(spark: SparkSession, source_root: str, table: str,
@@ -140,21 +149,25 @@ def ingest_hourly_logs(spark: SparkSession, source_root: str, table: str,
 
     Each group of ``days_per_job`` days is one job whose commit replaces
     exactly its days' partitions, so reading a range again leaves every row
-    once. With ``resume``, days already in the table are skipped, so a
-    stopped load continues with the days not yet written. Hours holding no
+    once. The files that each day was built from are noted beside the table.
+    With ``resume``, days whose files are unchanged are skipped: a stopped load
+    continues, and hours that arrive later are loaded with their day. Hours holding no
     rows are reported, not an error. Rows stay in their delivery day.
     """
     days = day_list(first_day, last_day)
-    done = _ingested_days(spark, table) if resume else set()
-    todo = [d for d in days if d not in done]
+    loaded = _loaded_from(spark, table) if resume else {}
+    files = {d: _hour_files(spark, source_root, d, layout) for d in days}
+    todo = [d for d in days if loaded.get(d) != files[d]]
     empty: list[tuple[str, str]] = []
     for start in range(0, len(todo), days_per_job):
         group = todo[start:start + days_per_job]
         scan = scan_hourly_logs(spark, source_root, group[0], group[-1], "tolerant", layout)
         empty.extend(h for h in scan.absent_hours if h[0] in group)
         rows = scan.frame.where(F.col("dt").isin(group)).withColumn("event_date", F.to_date("now_2"))
-        write_partitioned(rows, table, ["dt"])
-    return IngestReport(todo, [d for d in days if d in done], empty)
+        replace_days(rows, table, "dt", group)
+        write_partitioned(spark.createDataFrame([(files[d], d) for d in group], "files string, dt string"),
+                          f"{table}-sources", ["dt"])
+    return IngestReport(todo, [d for d in days if d not in todo], empty)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

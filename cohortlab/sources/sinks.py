@@ -9,6 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlab.sources import fs
 
 
 def write_results(df: DataFrame, path: str, compression: str = "gzip",
@@ -28,3 +31,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
        .option("compression", compression)
        .partitionBy(*partition_by)
        .parquet(path))
+
+
+def replace_days(df: DataFrame, path: str, day_column: str, days: Sequence[str]) -> None:
+    """Write recomputed days (``yyyy-MM-dd``) of a table partitioned by day.
+
+    A day that no longer has rows loses those it had: its partition is
+    overwritten with an empty file. Other days stay."""
+    write_partitioned(df, path, [day_column])
+    stored = {name.split("=", 1)[1] for name, is_dir in fs.list_children(df.sparkSession, path)
+              if is_dir and name.startswith(f"{day_column}=")}
+    filled = {r[0] for r in df.select(F.col(day_column).cast("string")).distinct().collect()}
+    for day in sorted(stored.intersection(days) - filled):
+        write_results(df.drop(day_column).limit(0), f"{path}/{day_column}={day}")

@@ -115,6 +115,32 @@ def test_ingest_rerun_and_resume_keep_each_row_once(spark):
     assert late["dt"] == "2017-03-02" and late["event_date"] == dt.date(2017, 3, 1)
 
 
+def test_hours_that_arrive_later_are_loaded(spark):
+    root, rows = build_tree()
+    source = tempfile.mkdtemp(prefix="late-src-")
+    table = tempfile.mkdtemp(prefix="late-") + "/log"
+    day = os.path.join(source, "dt=2017-03-02")
+    os.mkdir(day)
+    hours = sorted(os.listdir(os.path.join(root, "dt=2017-03-02")))
+    for part in (hours[:12], hours[12:]):
+        for hour in part:
+            os.symlink(os.path.join(root, "dt=2017-03-02", hour), os.path.join(day, hour))
+        hourly.ingest_hourly_logs(spark, source, table, "2017-03-02", "2017-03-02")
+    assert hourly.read_ingested(spark, table).count() == sum(r["dt"] == "2017-03-02" for r in rows)
+    assert hourly.ingest_hourly_logs(spark, source, table, "2017-03-02", "2017-03-02").days_written == []
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from cohortlab.functions.columns import hour_of
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        time = spark.sql("SELECT timestamp_ntz'2017-03-12 02:30:00' AS t")
+        assert time.select(hour_of("t").cast("string")).first()[0] == "2017-03-12 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 

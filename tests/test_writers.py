@@ -62,8 +62,9 @@ def test_backfill_resumes_and_replaces_days(spark, sf0001):
     out = tempfile.mkdtemp(prefix="backfill-") + "/b"
     written = ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-04", days_per_job=2)
     assert written == ["2017-03-01", "2017-03-02", "2017-03-03", "2017-03-04"]
-    # a later call with a wider range only builds the missing days
-    written = ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=2)
+    # resuming a stopped run only builds the missing days
+    written = ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=2,
+                                     resume=True)
     assert written == ["2017-03-05", "2017-03-06"]
     table = ret.read_backfill(spark, out)
     n_rows = table.count()
@@ -72,6 +73,21 @@ def test_backfill_resumes_and_replaces_days(spark, sf0001):
         one = jobs.retention_dataset(spark, sf0001, day, day)
         got = table.where(F.col("signup_date") == day).drop("signup_date")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, one.collect()))
-    # rebuilding without resume replaces each day's partition, never doubling it
-    ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=3, resume=False)
+    # a new run replaces each day's partition, never doubling it
+    ret.retention_backfill(spark, log, users, out, "2017-03-01", "2017-03-06", days_per_job=3)
     assert ret.read_backfill(spark, out).count() == n_rows
+
+
+def test_backfill_rerun_takes_later_logins_and_emptied_days_lose_rows(spark):
+    from tests.builders import log_frame, user_frame
+    log = log_frame(spark, [dict(channeluserid=u, now_2=f"{d} 01:00:00", logid=1, logdetailid=1)
+                            for u, d in (("a", "2017-03-01"), ("b", "2017-03-02"))])
+    users = lambda login: user_frame(spark, [("a", "2017-03-01", login, "2017-03-09 00:00:00")])
+    out = tempfile.mkdtemp(prefix="rerun-") + "/b"
+    both = users("2017-03-01 02:00:00").union(user_frame(
+        spark, [("b", "2017-03-02", "2017-03-08 00:00:00", "2017-03-09 00:00:00")]))
+    read = lambda: sorted((r["user_id"], r["survival"]) for r in ret.read_backfill(spark, out).collect())
+    ret.retention_backfill(spark, log, both, out, "2017-03-01", "2017-03-02")
+    assert read() == [("a", 0), ("b", 1)]
+    ret.retention_backfill(spark, log, users("2017-03-08 00:00:00"), out, "2017-03-01", "2017-03-02")
+    assert read() == [("a", 1)]
