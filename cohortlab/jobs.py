@@ -201,8 +201,7 @@ def last_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_classes(spark: SparkSession, root: str) -> DataFrame:
     """Early buyer, late buyer or non-buyer for every registered account."""
-    frames = _groups(spark, root)
-    return pur.purchase_classes(frames.regs, frames.summary)
+    return pur.purchase_classes(_groups(spark, root).status)
 
 
 def purchase_conversion_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -301,13 +300,18 @@ def write_user_day_features(spark: SparkSession, root: str, out_path: str,
     """Write the daily feature table partitioned by event_date. With a day
     range, only those days are recomputed and replaced; other days stay."""
     from cohortlab.functions.columns import ntz_literal
-    from cohortlab.sources.sinks import write_partitioned
+    from cohortlab.sources.dates import day_list
+    from cohortlab.sources.sinks import replace_days
     log = _log(spark, root)
-    if first_day is not None:
+    if first_day is None:
+        feat.user_day_features(log).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("event_date").parquet(out_path)
+    else:
         lo = dt.datetime.combine(first_day, dt.time())
         hi = dt.datetime.combine((last_day or first_day) + dt.timedelta(days=1), dt.time())
         log = log.where((F.col("now_2") >= ntz_literal(lo)) & (F.col("now_2") < ntz_literal(hi)))
-    write_partitioned(feat.user_day_features(log), out_path, ["event_date"])
+        replace_days(feat.user_day_features(log), out_path, "event_date",
+                     day_list(first_day, last_day or first_day))
 
 
 def write_purchase_dataset(spark: SparkSession, root: str, out_dir: str) -> list[str]:

@@ -19,7 +19,9 @@ def currency_days(currency: DataFrame, anchor: str | dt.date, n_days: int) -> Da
     with all columns plus event_date. Days without rows add nothing."""
     start = as_date(anchor)
     end = start + dt.timedelta(days=n_days - 1)
-    with_day = currency.withColumn("event_date", iso_date("datedt"))
+    # The same range on the text column reaches the scan.
+    in_text = currency.where(F.col("datedt").between(start.isoformat(), end.isoformat()))
+    with_day = in_text.withColumn("event_date", iso_date("datedt"))
     return with_day.where(F.col("event_date").between(F.lit(start), F.lit(end)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.catalog import REGISTER, SYSTEM_LOG_ID, Extract
 from cohortlab.functions.columns import event_code, hour_of, is_code, user_key
-from cohortlab.operators.small import distinct_codes, join_small
+from cohortlab.operators.small import distinct_codes
 
 
 def behavior_events(log: DataFrame, exclude_log_ids: Sequence[int] = (SYSTEM_LOG_ID,)) -> DataFrame:
@@ -81,7 +81,7 @@ def clean_event_log(log: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFr
     tagged = log.withColumn("reject_reason", reason)
     kept = tagged.where(F.col("reject_reason").isNull())
     catalog = distinct_codes(codes).withColumn("known", F.lit(True))
-    clean = join_small(kept, catalog, ["logid", "logdetailid"], "left").select(
+    clean = kept.join(catalog, ["logid", "logdetailid"], "left").select(
         user_key().alias("user_id"),
         F.col("now_2").alias("ts"),
         F.col("logid").alias("log_id"),

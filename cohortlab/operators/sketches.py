@@ -1,70 +1,20 @@
-"""Bounded-memory summaries: heavy hitters of a key column.
-
-Each partition keeps a mergeable Misra-Gries summary of at most ``k``
-counters, fed one Arrow batch at a time, so task memory is bounded by ``k``
-plus one batch whatever the partition size. Summaries are merged in Spark and
-reduced once more to ``k`` counters. Every key with more than N / (k + 1)
-rows survives; the survivors (at most ``k``, a proven bound) are then
-counted exactly in one broadcast semi-join pass.
-"""
+"""Heavy hitters of a key column in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.session import ship_package
-
-
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count from all and
-    keep the positive ones (at most k)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch[key].dropna()
-            total += len(keys)
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce_counters(summary, k)
-        out = pd.DataFrame({"key": summary.index.astype(str), "c": summary.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"key": [None], "c": [total]})], ignore_index=True)
-        yield out
-    return summarize
+from cohortlab.operators.small import hot_keys
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-null rows, with exact counts.
 
-    Requires ``min_share > 1 / (k + 1)`` so that every such key survives the
-    summary. Columns: ``key`` and ``n`` (exact row count).
+    Spark's frequent-items sketch names at most 1 / min_share candidates and
+    misses none; only those are counted. Columns: ``key`` and ``n``.
     """
-    if min_share <= 1.0 / (k + 1):
-        raise ValueError("min_share must exceed 1 / (k + 1)")
-    ship_package(df.sparkSession)
-    keyed = df.select(F.col(key).cast("string").alias(key))
-    partial = keyed.mapInPandas(_summaries(key, k), "key string, c long").cache()
-    try:
-        total = partial.where(F.col("key").isNull()).agg(F.sum("c")).first()[0] or 0
-        merged = (partial.where(F.col("key").isNotNull())
-                         .groupBy("key").agg(F.sum("c").alias("c")))
-        top = merged.orderBy(F.desc("c"), F.asc("key")).limit(k + 1).collect()
-    finally:
-        partial.unpersist()
-    # Keys at or below the (k+1)-th largest merged count cannot be heavy.
-    cut = top[-1]["c"] if len(top) > k else 0
-    candidates = [r["key"] for r in top if r["c"] > cut]
-    exact = (keyed.where(F.col(key).isin(candidates))
-                  .groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n")))
-    return exact.where(F.col("n") >= F.lit(min_share * total)).select("key", "n")
+    keyed = df.select(F.col(key).cast("string").alias("key")).where("key IS NOT NULL")
+    counts = keyed.where(F.col("key").isin(hot_keys(keyed, "key", min_share))).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") >= min_share * keyed.count())

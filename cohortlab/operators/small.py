@@ -1,38 +1,15 @@
-"""Joins with small catalog-like tables.
-
-A side is broadcast only after its row count is checked against a bound;
-beyond the bound the join is left to the planner (shuffle join).
-"""
+"""The event catalog's codes, and joins of many rows with one row per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def distinct_codes(codes: DataFrame) -> DataFrame:
     """The distinct (logid, logdetailid) pairs of an event catalog."""
     return codes.select("logid", "logdetailid").dropDuplicates(["logid", "logdetailid"])
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only when
-    its size is checked to be within ``limit`` rows."""
-    if bounded_rows(small, limit):
-        small = F.broadcast(small)
-    return big.join(small, list(on), how)
-
-
 HOT_KEY_SUPPORT = 0.01
 
 

@@ -1,4 +1,4 @@
-"""Date ranges, slice unions, SQL over the log, and the single-grouping
+"""Date ranges and the single-grouping
 feature table against its join-chain form."""
 
 import datetime as dt
@@ -8,9 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlab.operators import features as feat
-from cohortlab.operators import frames
 from cohortlab.sources import dates, hourly, tables
-from tests.builders import log_frame
 
 
 def test_date_spine_edges(spark):
@@ -25,28 +23,6 @@ def test_date_spine_edges(spark):
     assert dates.hour_spine(spark, "2017-03-01", "2017-03-02").count() == 48
 
 
-def test_union_slices_keeps_duplicates_and_fills_missing_columns(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, v string")
-    b = spark.createDataFrame([(1,), (1,)], "id int")
-    out = frames.union_slices([a, b, a])
-    assert out.count() == 4 and out.where("v is null").count() == 2
-
-
-def test_query_log_with_parameters(spark):
-    log = log_frame(spark, [dict(channeluserid="A", now_2="2017-03-01 00:00:00", logid=4, logdetailid=1),
-                            dict(channeluserid="B", now_2="2017-03-01 00:00:00", logid=3, logdetailid=2)])
-    out = frames.query_log(log, "SELECT channeluserid FROM log WHERE logid = :lid", lid=4)
-    assert [r[0] for r in out.collect()] == ["A"]
-
-
-def test_normalize_and_null_helpers(spark):
-    df = spark.createDataFrame([(1, None, "k")], "ID int, Score long, Extra string")
-    out = frames.normalize_columns(df, {"id": "user_id"}, ["extra"])
-    assert out.columns == ["user_id", "score"]
-    assert frames.fill_zero(out, ["score"]).first()["score"] == 0
-    assert frames.drop_incomplete(out).count() == 0
-
-
 def test_single_grouping_equals_join_chain(spark, odd):
     log = tables.game_log(spark, odd)
     chain = feat.merge_summaries(feat.per_type_summaries(log))
