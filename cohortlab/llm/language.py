@@ -73,7 +73,7 @@ def codewords(n: int, length: int = 31) -> np.ndarray:
     """Codewords for n classes: every way to split up to five classes in two,
     else `length` repeatable random splits in which all classes differ."""
     if n <= 5:
-        rows = [(1, *bits) for bits in itertools.product((1, -1), repeat=max(0, n - 1))][1:]
+        rows = [(1, *bits) for bits in itertools.product((1, -1), repeat=n - 1)][1:]
         return np.array(rows or [(1,) * n], dtype=np.float64).reshape(-1, n).T
     length = max(length, 8 * math.ceil(math.log2(n)))
     for seed in itertools.count():
@@ -104,14 +104,16 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     rows = (map_batches(named, count, "lang string, bucket long, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, 1)), np.ones(1), np.zeros((1, BUCKETS), np.float32))
     counts = np.zeros((len(languages), BUCKETS))
-    counts[np.searchsorted(languages, rows["lang"]) if len(rows) else [], rows["bucket"]] = rows["n"]
+    counts[np.searchsorted(languages, rows["lang"]), rows["bucket"]] = rows["n"]
     shares = (counts + 0.01) / (counts + 0.01).sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     side = lambda sign: np.maximum((codes == sign).T @ shares, 1e-300) / np.maximum(
         (codes == sign).sum(axis=0), 1)[:, None]
     odds = np.log(side(1)) - np.log(side(-1)) if len(languages) > 1 else np.zeros((1, BUCKETS))
-    spread = ((shares.mean(axis=0) * abs(odds)).sum(axis=1) if len(languages) else np.ones(len(odds)))
+    spread = (shares.mean(axis=0) * abs(odds)).sum(axis=1)
     weights = spread / max(spread.sum(), 1e-12)
     return LanguageModel(languages, codes, weights, odds.astype(np.float32))
 
