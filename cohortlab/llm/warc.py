@@ -28,14 +28,14 @@ _RECORDS = ("record_id string, record_type string, target_uri string, date strin
             "payload_bytes long, block binary")
 
 
-def base32_digest(payload: Column) -> Column:
-    """The SHA-1 of a text's UTF-8 bytes in bare upper-case base 32."""
-    bits = F.concat(*[F.lpad(F.conv(F.substring(F.sha1(payload), i * 5 + 1, 5), 16, 2), 20, "0")
+def with_digest(rows: DataFrame, sha1: str, name: str) -> DataFrame:
+    """Adds a column of hexadecimal SHA-1 digests in bare upper-case base 32."""
+    bits = F.concat(*[F.lpad(F.conv(F.substring(sha1, i * 5 + 1, 5), 16, 2), 20, "0")
                       for i in range(8)])
-    return F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(31)),
-        lambda i: F.substring(F.lit(_ALPHABET), F.conv(F.substring(bits, i * 5 + 1, F.lit(5)), 2, 10)
-                              .cast("int") + 1, F.lit(1))), "")
+    letter = lambda i: F.substring(F.lit(_ALPHABET), F.conv(F.substring("_bits", i * 5 + 1, 5), 2, 10)
+                                   .cast("int") + 1, F.lit(1))
+    return rows.withColumn("_bits", bits).withColumn(
+        name, F.concat(*[letter(i) for i in range(32)])).drop("_bits")
 
 
 def _header(kind: str, record_id: Column, length: Column, *fields: tuple[str, Column]) -> Column:
@@ -59,13 +59,13 @@ def capture_records(pages: DataFrame, date: str, smallest_revisit: int = 0) -> D
                           F.sha1(html).alias("_sha1"))
     latest = (pages.select("page_id", F.sha1(html).alias("_sha1"))
               .groupBy("_sha1").agg(F.max("page_id").alias("_response"), F.count("*").alias("_copies")))
-    known = hashed.join(latest, "_sha1")
+    known = with_digest(hashed.join(latest, "_sha1"), "_sha1", "_digest")
     urn = lambda kind, page: F.concat(F.lit(f"<urn:capture:{kind}:"), page.cast("string"), F.lit(">"))
     size = F.octet_length("html")
     answer = urn("response", F.col("page_id"))
     shared = [("WARC-Date", F.lit(date)),
               ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " "))]
-    digest = ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_digest(F.col("html"))))
+    digest = ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("_digest")))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), size.cast("string"), F.lit(END))
     request = F.lit("GET / HTTP/1.1" + END)
