@@ -24,13 +24,20 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import Batches, map_batches, share_file, slices, with_column
+from cohortlab.llm.tables import (
+    Batches,
+    map_batches,
+    materialize,
+    share_file,
+    slices,
+    with_column,
+)
 
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Texts in which a space touches other white space or an end, or with a NUL.
-IRREGULAR = regex.compile(r"\s | \s|\A | \Z|\0")
-LEXICON_WORDS = 150_000
+#: Words with at least this share of all words make the lexicon, so it holds at
+#: most 1 / share of them.
+LEXICON_SHARE = 1 / 500_000
 CACHED_WORDS = 300_000
 _NO_PAIR = 1 << 40
 
@@ -145,12 +152,16 @@ class Vocabulary:
         return tuple(i for i in ids if i >= 0)
 
     def words(self, text: str) -> list[str]:
-        """A text cut where no pair can join: before each single space, else
-        wherever the pattern splits. Special tokens stand alone."""
-        if self.special is None or not self.special.search(text):
-            if IRREGULAR.search(text):
-                return SPLIT.findall(text)
+        """A text cut before each space. That is where no pair can join, unless
+        a word is loose. Special tokens stand alone."""
+        if not any(content in text for content in self.specials) and "\0" not in text:
             return text.replace(" ", "\0 ").split("\0")
+        return self.split(text)
+
+    def split(self, text: str) -> list[str]:
+        """A text cut wherever the pattern splits, for any text."""
+        if self.special is None:
+            return SPLIT.findall(text)
         return [word for part in self.special.split(text)
                 for word in ([part] if part in self.specials else SPLIT.findall(part))]
 
@@ -243,8 +254,13 @@ class Lexicon:
         return found
 
 
-def frequent_words(docs: DataFrame, vocabulary_name: str, most: int) -> DataFrame:
-    """The most frequent words of all texts, ties by word, with their counts."""
+def is_loose(word: str) -> bool:
+    """Whether a space touches other white space or an end of the text here."""
+    return word[-1:].isspace() or word[1:2].isspace() and word[0] == " " or not word
+
+
+def frequent_words(docs: DataFrame, vocabulary_name: str, share: float) -> DataFrame:
+    """The words that make up at least a share of all texts, with their counts."""
 
     def count(batches: Batches) -> Batches:
         vocabulary = _load(vocabulary_name)[0]
@@ -255,9 +271,10 @@ def frequent_words(docs: DataFrame, vocabulary_name: str, most: int) -> DataFram
             yield pa.record_batch([pa.array(seen.keys(), pa.string()),
                                    pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    return (map_batches(docs.select("text"), count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(most))
+    counts = materialize(map_batches(docs.select("text"), count, "word string, n long")
+                         .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= share * total)
 
 
 _LOADED: dict[str, tuple] = {}
@@ -271,44 +288,58 @@ def _load(name: str) -> tuple:
             with open(path, encoding="utf-8") as file:
                 _LOADED[name] = (Vocabulary(file.read()),)
         else:
-            _LOADED[name] = (Lexicon(np.memmap(path, dtype=np.int32, mode="r")), {})
+            for old in [n for n in _LOADED if n.startswith("lexicon")]:
+                del _LOADED[old]
+            _LOADED[name] = (Lexicon(np.memmap(path, dtype=np.int32, mode="r")), {}, set())
     return _LOADED[name]
 
 
+_SHARED: dict[tuple[str, str], str] = {}
+
+
 def _share_vocabulary(docs: DataFrame, path: str) -> tuple[str, str]:
+    """The vocabulary's name for the tasks, one for each application and text."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
+    key = docs.sparkSession.sparkContext.applicationId, text
 
     def write(target: str) -> None:
         with open(target, "w", encoding="utf-8") as out:
             out.write(text)
 
-    return share_file(docs.sparkSession, "vocabulary", write), text
+    if key not in _SHARED:
+        _SHARED[key] = share_file(docs.sparkSession, "vocabulary", write)
+    return _SHARED[key], text
 
 
-def encode(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, lexicon_share: float = LEXICON_SHARE) -> DataFrame:
     """The documents with a column ids: the token ids of the whole text.
 
     A null text counts as empty and gives no ids. The strings of special tokens
     become their single id, as in the tokenizer itself. The lexicon holds the
-    lexicon_words most frequent words; its size changes the speed only. A
+    words of at least lexicon_share of the corpus; it changes the speed only. A
     column that is already named ids is replaced."""
     docs = docs.drop("ids")
     name, text = _share_vocabulary(docs, vocabulary_path)
     vocabulary = Vocabulary(text)
-    top = [row.word for row in frequent_words(docs, name, lexicon_words).select("word").collect()
-           if row.word and row.word not in vocabulary.specials]
+    top = [row.word for row in frequent_words(docs, name, lexicon_share).select("word").collect()
+           if not is_loose(row.word) and row.word not in vocabulary.specials]
     flat = compile_lexicon(dict(zip((w.encode() for w in top), vocabulary.encode_words(top))))
     lexicon_name = share_file(docs.sparkSession, "lexicon", lambda path: flat.tofile(path))
     schema = with_column(docs, "ids", "array<int>")
 
     def encode_batches(batches: Batches) -> Batches:
-        vocabulary, (lexicon, known) = _load(name)[0], _load(lexicon_name)
+        vocabulary, (lexicon, known, loose) = _load(name)[0], _load(lexicon_name)
         for batch in slices(batches, "text"):
             texts = [vocabulary.words(t.as_py() or "") for t in batch.column("text")]
             if not 0 < len(known) < CACHED_WORDS:
                 known.clear()
+                loose.clear()
                 known.update({c: (i,) for c, i in vocabulary.specials.items()})
+            loose.update(filter(is_loose, set().union(*texts).difference(known)))
+            if loose:
+                texts = [words if loose.isdisjoint(words) else vocabulary.split(text.as_py() or "")
+                         for words, text in zip(texts, batch.column("text"))]
             new = list(set().union(*texts).difference(known))
             known.update(zip(new, lexicon.find([w.encode() for w in new])))
             unseen = [w for w in new if known[w] is None]

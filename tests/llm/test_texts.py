@@ -24,7 +24,7 @@ def test_tokens_equal_the_tokenizers_own(spark):
     rows = ODD + ["".join(draw.choice("ab the'sé12 \n,<|endoftext|>") for _ in range(80)) for _ in range(60)]
     rows += ["the <|endoftext|> end<|endoftext|>"] * 2
     docs = texts(spark, rows).selectExpr("*", "'old' AS ids", "'old' AS decoded")  # clashing columns
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary_path(), lexicon_words=20), vocabulary_path())
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, vocabulary_path(), lexicon_share=0.01), vocabulary_path())
     for row in decoded.collect():
         text = rows[row.doc_id] or ""
         assert row.ids == own.encode(text, add_special_tokens=False).ids
