@@ -178,6 +178,24 @@ def retention_dataset(spark: SparkSession, root: str, first: dt.date = COHORT_FI
     return ret.retention_dataset(_log(spark, root), tables.user_info(spark, root), first, last)
 
 
+def retention_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """What retained and lost accounts did on their signup day, by feature."""
+    return ret.retention_behavior(retention_dataset(spark, root))
+
+
+def retention_currency_dataset(spark: SparkSession, root: str, first: dt.date = COHORT_FIRST,
+                               last: dt.date = COHORT_LAST) -> DataFrame:
+    """The labeled retention table with signup-day balances and spending."""
+    return ret.retention_currency_dataset(_log(spark, root), tables.user_info(spark, root),
+                                          tables.user_currency(spark, root), first, last)
+
+
+def cohort_day_retention(spark: SparkSession, root: str, first: dt.date = SPAN_FIRST,
+                         last: dt.date = SPAN_LAST) -> DataFrame:
+    """Per registration day, accounts active on each following day."""
+    return ev.cohort_day_retention(_behavior(spark, root), first, last)
+
+
 # ---- first purchase --------------------------------------------------------
 
 def _groups(spark, root):
@@ -267,6 +285,11 @@ def currency_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return cur.currency_daily_totals(tables.user_currency(spark, root))
 
 
+def cash_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Cash charged per account and day, event log against currency table."""
+    return cur.cash_reconciliation(_log(spark, root), tables.user_currency(spark, root))
+
+
 def retention_dataset_backfill(spark: SparkSession, root: str, out_path: str | None = None,
                                first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST) -> DataFrame:
     """Labeled retention rows for every signup day, written one partition per

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import clip_probability
@@ -35,3 +35,16 @@ def cross_entropy(scored: DataFrame, probabilities: str, label: str, k: int = 10
     q = clip_probability(F.col("_p"), EPS)
     return picked.agg(F.count(F.when(F.col("_valid"), 1)).alias("n"),
                       F.avg(F.when(F.col("_valid"), -F.log(q))).alias("cross_entropy"))
+
+
+def held_out_report(scored: DataFrame, prediction: str, label: str, own_probability: Column) -> DataFrame:
+    """n, accuracy, log_loss and majority_share of scored rows in one pass.
+    own_probability is what the model gave to the row's own label; without
+    rows, n is 0 and the rest null."""
+    per_label = scored.groupBy(label).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(prediction) == F.col(label)).alias("right"),
+        F.sum(-F.log(clip_probability(own_probability, EPS))).alias("loss"))
+    n = F.sum("rows")
+    return per_label.agg(F.coalesce(n, F.lit(0)).cast("long").alias("n"),
+                         (F.sum("right") / n).alias("accuracy"), (F.sum("loss") / n).alias("log_loss"),
+                         (F.max("rows") / n).alias("majority_share"))

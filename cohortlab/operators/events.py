@@ -6,6 +6,7 @@ derives, and return lazy DataFrames; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.catalog import REGISTER, SYSTEM_LOG_ID, Extract
 from cohortlab.functions.columns import event_code, hour_of, is_code, user_key
 from cohortlab.operators.small import distinct_codes
+from cohortlab.sources.dates import as_date
 
 
 def behavior_events(log: DataFrame, exclude_log_ids: Sequence[int] = (SYSTEM_LOG_ID,)) -> DataFrame:
@@ -167,3 +169,31 @@ def event_sequence(events: DataFrame, chunk: str = "hour") -> DataFrame:
     return (chunked.join(offsets, ["user_id", "chunk"])
                    .select("user_id", "ts", "code",
                            (F.col("offset") + F.row_number().over(within)).cast("long").alias("seq")))
+
+
+def cohort_day_retention(events: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """The retention curve: per registration day in [first, last] and day since
+    then, the registered accounts, how many are active that day, and the rate.
+
+    One grouping gives an account's registration and its active days, a set
+    no longer than the range. A registration is itself behavior, so everyone
+    is active on day 0, and that day's count is the number of accounts."""
+    first, last = as_date(first), as_date(last)
+    in_range = F.col("event_date").between(F.lit(first), F.lit(last))
+    registered = F.col("code") == "-".join(map(str, REGISTER))
+    accounts = (events.groupBy("user_id")
+                      .agg(F.min(F.when(registered, F.col("event_date"))).alias("reg_date"),
+                           F.collect_set(F.when(in_range, F.col("event_date"))).alias("days"))
+                      .where(F.col("reg_date").between(F.lit(first), F.lit(last))))
+    active = (accounts.select("reg_date", F.explode("days").alias("day"))
+                      .where(F.col("day") >= F.col("reg_date"))
+                      .groupBy("reg_date", F.datediff("day", "reg_date").alias("day_number"))
+                      .agg(F.count(F.lit(1)).alias("active")))
+    curves = active.groupBy("reg_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_number", "active"))).alias("curve"))
+    count_on = lambda day: F.coalesce(F.try_element_at("curve", day), F.lit(0).cast("long"))
+    return (curves.select("reg_date", "curve", F.explode(F.sequence(
+                      F.lit(0), F.datediff(F.lit(last), "reg_date"))).alias("day_number"))
+                  .select("reg_date", "day_number", count_on(F.lit(0)).alias("registered"),
+                          count_on(F.col("day_number")).alias("active"))
+                  .withColumn("rate", F.col("active") / F.col("registered")))

@@ -3,14 +3,15 @@ training of the retention, purchase and softmax classifiers.
 
 Each ``(spark, root)`` function reads the warehouse tables and returns a
 DataFrame. Training jobs save their model (parameters, input definition,
-loss history and metrics) in a model folder; without an explicit folder, a
-folder under the shared working folder keyed by the warehouse root is used,
-so later jobs of the same session find the model the training job saved.
+loss history and metrics) in a model folder; without an explicit folder, one
+under ``spark.checkpoint.dir`` keyed by the warehouse root is used, so later
+jobs find the model the training job saved, also in a new session.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 import numpy as np
@@ -18,16 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.catalog import FEATURE_NAMES
+from cohortlab.functions.columns import user_key
 from cohortlab.models import metrics, prepare, score, store, train
 from cohortlab.models.network import Network, random_network
 from cohortlab.operators import purchase as pur
+from cohortlab.operators.events import behavior_events
+from cohortlab.operators.small import join_many_to_one
 from cohortlab.plans import retention as ret
-from cohortlab.session import work_path
-from cohortlab.sources import tables
+from cohortlab.session import shared_dir
+from cohortlab.sources import fs, tables
 
 COHORT_FIRST = dt.date(2017, 3, 1)
 COHORT_LAST = dt.date(2017, 3, 10)
 RESCORE_DAY = dt.date(2017, 3, 11)
+FORECAST_FIRST = dt.date(2017, 3, 12)
+FORECAST_LAST = dt.date(2017, 3, 28)
 SEED = 42
 TEST_SHARE = 0.3
 HIDDEN = [40, 40, 40, 40]
@@ -36,8 +42,17 @@ N_CLASSES = 10
 
 
 def default_model_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Where a model lives by default. Spark adds a folder of each application's
+    own to the configured one; models stay outside it and outlive the session."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", tag, name)
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return "/".join([base.rstrip("/"), "models", tag, name])
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder for all later uses."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # ---- inputs ------------------------------------------------------------------
@@ -174,7 +189,7 @@ def fit_retention(spark: SparkSession, dataset: DataFrame, model_dir: str, steps
     """Split, standardize, train the 14-40-40-40-40-1 sigmoid network with
     full-batch Adam, save it with its feature order, loss history and test
     metrics, and return the test part's predictions."""
-    vectors = vectors_of(dataset)
+    vectors = _once(vectors_of(dataset))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
     laid = _laid(train_part, "survival")
     shift, scale = train.feature_scaler(laid, "x", len(FEATURE_NAMES))
@@ -188,7 +203,7 @@ def fit_retention(spark: SparkSession, dataset: DataFrame, model_dir: str, steps
                                            "model_name string, " + store.PARAM_SCHEMA),
                      model_dir, "export")
     predictions = _predict(test_part, net, "survival")
-    _save_metrics(spark, predictions, "survival", model_dir)
+    _save_metrics(predictions, "survival", model_dir)
     return predictions
 
 
@@ -199,11 +214,14 @@ def _predict(vectors: DataFrame, net: Network, label: str) -> DataFrame:
                          score.threshold("probability", 0.5).alias("prediction"), label)
 
 
-def _save_metrics(spark: SparkSession, predictions: DataFrame, label: str, model_dir: str) -> None:
-    acc = metrics.accuracy(predictions, "prediction", label)
-    loss = metrics.binary_log_loss(predictions, "probability", label)
-    row = {**acc.first().asDict(), **loss.first().asDict()}
-    store.save_table(spark.createDataFrame([row]), model_dir, "metrics")
+def _save_metrics(predictions: DataFrame, label: str, model_dir: str) -> None:
+    own = F.when(F.col(label) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    store.save_table(metrics.held_out_report(predictions, "prediction", label, own), model_dir, "metrics")
+
+
+def _check_features(net: Network) -> None:
+    if net.meta.get("features") != list(FEATURE_NAMES):
+        raise ValueError("saved model's feature order differs from the retention features")
 
 
 def ensure_retention_model(spark: SparkSession, root: str, model_dir: str | None = None) -> str:
@@ -240,9 +258,8 @@ def retention_rescore(spark: SparkSession, root: str, model_dir: str | None = No
     The continued model is not written over the saved one."""
     model_dir = ensure_retention_model(spark, root, model_dir)
     net = store.load_model(spark, model_dir)
-    if net.meta.get("features") != list(FEATURE_NAMES):
-        raise ValueError("saved model's feature order differs from the retention features")
-    vectors = vectors_of(retention_table(spark, root, day, day))
+    _check_features(net)
+    vectors = _once(vectors_of(retention_table(spark, root, day, day)))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
     laid = _laid(train_part, "survival")
     saved_loss = train.mean_loss(laid, net)
@@ -251,7 +268,24 @@ def retention_rescore(spark: SparkSession, root: str, model_dir: str | None = No
     store.save_table(history.to_df(spark), run_dir, "history")
     store.save_table(spark.createDataFrame([(float(saved_loss),)], "saved_model_loss double"),
                      run_dir, "start")
-    return _predict(test_part, net, "survival")
+    predictions = _predict(test_part, net, "survival")
+    _save_metrics(predictions, "survival", run_dir)
+    return predictions
+
+
+def retention_forecast(spark: SparkSession, root: str, model_dir: str | None = None,
+                       first: dt.date = FORECAST_FIRST, last: dt.date = FORECAST_LAST) -> DataFrame:
+    """Which accounts that signed up after the training cohorts will stay, by the
+    saved retention network and their signup-day features."""
+    net = store.load_model(spark, ensure_retention_model(spark, root, model_dir))
+    _check_features(net)
+    features = ret.retention_features(tables.game_log(spark, root), tables.user_info(spark, root),
+                                      first, last).na.fill(0, FEATURE_NAMES)
+    vectors = features.select("user_id", "signup_date",
+                              prepare.feature_vector(FEATURE_NAMES).alias("features"))
+    scored = score.score_network(vectors, net, "features", ["user_id", "signup_date"],
+                                 "user_id string, signup_date date")
+    return scored.withColumn("prediction", score.threshold("probability", 0.5))
 
 
 def dense_adam_train(spark: SparkSession, root: str, steps: int = 100, seed: int = SEED,
@@ -290,7 +324,7 @@ def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
     vocabulary = sorted(r["code"] for r in counts.select("code").distinct().collect())
     wide = pur.wide_counts(counts, vocabulary)
     names = [code_column_name(c) for c in vocabulary]
-    vectors = vectors_of(wide, names, "buy")
+    vectors = _once(vectors_of(wide, names, "buy"))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
     laid = _laid(train_part, "buy")
     shift, scale = train.feature_scaler(laid, "x", len(names))
@@ -301,19 +335,44 @@ def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
                                              "vocabulary": vocabulary, "seed": seed})
     store.save_table(history.to_df(spark), model_dir, "history")
     predictions = _predict(test_part, net, "buy")
-    _save_metrics(spark, predictions, "buy", model_dir)
+    _save_metrics(predictions, "buy", model_dir)
     return predictions
 
 
-def score_purchase(spark: SparkSession, counts: DataFrame, model_dir: str) -> DataFrame:
-    """Score (user_id, buy, code, n) counts with a saved purchase model; codes
-    outside its vocabulary are ignored."""
-    from cohortlab.functions.columns import code_column_name
-    net = store.load_model(spark, model_dir)
+def score_new_accounts(log: DataFrame, later: DataFrame, net: Network,
+                       days: int = pur.EARLY_DAYS) -> DataFrame:
+    """Accounts that register in a later log and have no row in the earlier one,
+    scored by a purchase network on their first days before any purchase.
+
+    known_events and ignored_events count the events whose code the network's
+    vocabulary has and lacks; only the former enter the score."""
+    seen = log.where("channeluserid IS NOT NULL").select(user_key().alias("user_id")).distinct()
+    new = (pur.account_status(later, days).select("user_id", "reg_date", "first_any_ts")
+              .join(seen, "user_id", "left_anti"))
     vocabulary = net.meta["vocabulary"]
-    wide = pur.wide_counts(counts, vocabulary)
-    vectors = vectors_of(wide, [code_column_name(c) for c in vocabulary], "buy")
-    return _predict(vectors, net, "buy")
+    counted = ((F.datediff("event_date", "reg_date") <= days)
+               & (F.col("first_any_ts").isNull() | (F.col("ts") < F.col("first_any_ts"))))
+    # The registration is one of the events, so the join loses no account.
+    events = join_many_to_one(behavior_events(later), new, "user_id").select(
+        "user_id", "reg_date", F.when(counted, F.col("code")).alias("code"))
+    known = F.col("code").isin(vocabulary)
+    vectors = events.groupBy("user_id", "reg_date").agg(
+        F.count_if(known).alias("known_events"), F.count_if(~known).alias("ignored_events"),
+        F.array(*[F.count_if(F.col("code") == c).cast("double") for c in vocabulary]).alias("features"))
+    scored = score.score_network(
+        vectors, net, "features", ["user_id", "reg_date", "known_events", "ignored_events"],
+        "user_id string, reg_date date, known_events long, ignored_events long")
+    return scored.withColumn("prediction", score.threshold("probability", 0.5))
+
+
+def purchase_score_new_accounts(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Likely early buyers among the accounts of the later log, by the saved
+    purchase network; it is trained only if none was saved yet."""
+    model_dir = model_dir or default_model_dir(spark, root, "purchase_mlp")
+    if not store.model_exists(spark, model_dir):
+        purchase_train(spark, root, model_dir)
+    return score_new_accounts(tables.game_log(spark, root), tables.read_table(spark, root, "later_log"),
+                              store.load_model(spark, model_dir))
 
 
 # ---- softmax regression ----------------------------------------------------
@@ -347,10 +406,8 @@ def softmax_train(spark: SparkSession, root: str, model_dir: str | None = None,
     predictions = scored.select(
         "vec_id", score.argmax("probabilities").alias("prediction"),
         F.array_max("probabilities").alias("probability"), "label", "probabilities")
-    acc = metrics.accuracy(predictions, "prediction", "label")
-    ce = metrics.cross_entropy(predictions, "probabilities", "label", N_CLASSES)
-    row = {**acc.first().asDict(), **ce.first().asDict()}
-    store.save_table(spark.createDataFrame([row]), model_dir, "metrics")
+    own = F.element_at("probabilities", F.col("label") + 1)
+    store.save_table(metrics.held_out_report(predictions, "prediction", "label", own), model_dir, "metrics")
     return predictions.select("vec_id", "prediction", "probability", "label")
 
 
@@ -377,13 +434,28 @@ def softmax_minibatch_train(spark: SparkSession, root: str, steps: int = 1000,
     return spark.createDataFrame(rows, "kind string, i int, j int, value double")
 
 
+def retention_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out size, accuracy, log loss and majority share of each trained
+    model, as its latest training saved them; models not yet trained are."""
+    runs = {"retention": ("retention_mlp", retention_train),
+            "rescored": ("retention_mlp_rescore", retention_rescore),
+            "purchase": ("purchase_mlp", purchase_train),
+            "softmax": ("embedding_softmax", softmax_train)}
+    reports = []
+    for name, (folder, fit) in runs.items():
+        path = default_model_dir(spark, root, folder)
+        if not fs.exists(spark, f"{path}/metrics"):
+            fit(spark, root)
+        reports.append(spark.read.parquet(f"{path}/metrics").select(F.lit(name).alias("model_name"), "*"))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
 # ---- currency model --------------------------------------------------------
 
 def currency_charge_dataset(currency_days: DataFrame) -> DataFrame:
     """Per account and day of the loaded days: the day's balances and spending
     (log1p-scaled) and whether the account charges cash the next loaded day.
     The last loaded day has no next day and is left out."""
-    from cohortlab.functions.columns import user_key
     daily = (currency_days.select(*[c for c in currency_days.columns]).distinct()
              .groupBy(user_key().alias("user_id"), "event_date")
              .agg(*[F.sum(c).alias(c) for c in ("mycash", "mypoint", "chargecash", "usecash", "usepoint")]))

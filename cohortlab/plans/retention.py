@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.catalog import FEATURE_NAMES
 from cohortlab.functions.columns import ntz_literal
+from cohortlab.operators.currency import BALANCE_COLUMNS, currency_days, daily_balances
 from cohortlab.operators.features import aggregate_features, feature_rows
 from cohortlab.operators.users import lifetime_days, user_table_dedup
 from cohortlab.sources import fs, tables
@@ -124,3 +125,28 @@ def signup_day_profile(log: DataFrame, users: DataFrame, first: str | dt.date,
                    .agg(F.count(F.lit(1)).alias("accounts"),
                         *[F.avg(n).alias(f"mean_{n}") for n in FEATURE_NAMES],
                         F.avg("survival").alias("retained_share")))
+
+
+def retention_behavior(labeled: DataFrame) -> DataFrame:
+    """Per feature of a labeled retention table: its mean among retained and
+    among lost accounts, and the share of each group in which it is above 0."""
+    def measures(name: str) -> Column:
+        group = lambda survival, value: F.avg(F.when(F.col("survival") == survival, value))
+        used = (F.col(name) > 0).cast("int")
+        return F.struct(F.lit(name).alias("feature"),
+                        group(1, F.col(name)).alias("retained_mean"), group(0, F.col(name)).alias("lost_mean"),
+                        group(1, used).alias("retained_share"), group(0, used).alias("lost_share"))
+
+    return labeled.agg(F.array(*map(measures, FEATURE_NAMES)).alias("rows")).select(F.inline("rows"))
+
+
+def retention_currency_dataset(log: DataFrame, users: DataFrame, currency: DataFrame,
+                               first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """The labeled retention table with each account's balances and spending of
+    its signup day; repeated currency rows count once, absent values are 0."""
+    first, last = as_date(first), as_date(last)
+    daily = daily_balances(currency_days(currency, first, (last - first).days + 1))
+    labeled = label_retention(retention_features(log, users, first, last))
+    joined = labeled.join(daily.withColumnRenamed("event_date", "signup_date"),
+                          ["user_id", "signup_date"], "left").na.fill(0, BALANCE_COLUMNS)
+    return joined.select("user_id", *FEATURE_NAMES, *BALANCE_COLUMNS, "lifetime_days", "survival")
