@@ -26,6 +26,8 @@ BUCKETS = 1 << 15
 UNDETERMINED = "und"
 AMBIGUOUS_BELOW = 0.6
 EVIDENCE = 200
+#: Bytes of text taken at a time; the trigrams need some thirty times as much.
+SLICE = 1 << 20
 _LETTERS = r"\p{L}"
 
 
@@ -88,7 +90,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Batches) -> Batches:
         totals: dict[str, np.ndarray] = {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             found, cuts = trigrams(batch.column("text"))
             owner = np.repeat(np.arange(len(langs)), np.diff(cuts))
@@ -146,7 +148,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Batches) -> Batches:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             text = batch.column("text").fill_null("")
             best = np.full(len(text), len(model.languages))
             score = np.zeros(len(text))
