@@ -16,9 +16,11 @@ import heapq
 import itertools
 import json
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -312,25 +314,18 @@ def _share_vocabulary(docs: DataFrame, path: str) -> tuple[str, str]:
     return _SHARED[key], text
 
 
-def encode(docs: DataFrame, vocabulary_path: str, lexicon_share: float = LEXICON_SHARE) -> DataFrame:
-    """The documents with a column ids: the token ids of the whole text.
-
-    A null text counts as empty and gives no ids. The strings of special tokens
-    become their single id, as in the tokenizer itself. The lexicon holds the
-    words of at least lexicon_share of the corpus; it changes the speed only. A
-    column that is already named ids is replaced."""
-    docs = docs.drop("ids")
+def _encoder(docs: DataFrame, vocabulary_path: str, lexicon_share: float) -> Callable[[Batches], Batches]:
+    """The step that adds ids to batches, with a lexicon made from the documents."""
     name, text = _share_vocabulary(docs, vocabulary_path)
     vocabulary = Vocabulary(text)
     top = [row.word for row in frequent_words(docs, name, lexicon_share).select("word").collect()
            if not is_loose(row.word) and row.word not in vocabulary.specials]
     flat = compile_lexicon(dict(zip((w.encode() for w in top), vocabulary.encode_words(top))))
     lexicon_name = share_file(docs.sparkSession, "lexicon", lambda path: flat.tofile(path))
-    schema = with_column(docs, "ids", "array<int>")
 
     def encode_batches(batches: Batches) -> Batches:
         vocabulary, (lexicon, known, loose) = _load(name)[0], _load(lexicon_name)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             texts = [vocabulary.words(t.as_py() or "") for t in batch.column("text")]
             if not 0 < len(known) < CACHED_WORDS:
                 known.clear()
@@ -351,24 +346,58 @@ def encode(docs: DataFrame, vocabulary_path: str, lexicon_share: float = LEXICON
             yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, values)],
                                   [*batch.schema.names, "ids"])
 
-    return map_batches(docs, encode_batches, schema)
+    return encode_batches
 
 
-def decode(encoded: DataFrame, vocabulary_path: str, column: str = "decoded") -> DataFrame:
-    """The encoded rows with the text that their ids spell, special tokens
-    included. Bytes that are no UTF-8 become U+FFFD; null ids give an empty
-    text."""
-    encoded = encoded.drop(column)
-    name, _ = _share_vocabulary(encoded, vocabulary_path)
-    schema = with_column(encoded, column, "string")
+def _decoder(docs: DataFrame, vocabulary_path: str, column: str) -> Callable[[Batches], Batches]:
+    """The step that adds the text of their ids to batches."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        pieces = Vocabulary(file.read()).pieces
+    table = docs.sparkSession.sparkContext.broadcast(
+        [pieces.get(i, b"") for i in range(max(pieces) + 1)] + [b""])
 
     def decode_batches(batches: Batches) -> Batches:
-        pieces = _load(name)[0].pieces
-        for batch in batches:
-            ids = batch.column("ids")
-            texts = [b"".join(map(pieces.__getitem__, row.values.to_numpy().tolist()))
-                     .decode("utf-8", "replace") if row.is_valid else "" for row in ids]
+        spelled = pa.array(table.value, pa.binary())
+        for batch in slices(batches, "ids", 1 << 20):
+            ids = batch.column("ids").fill_null([])
+            sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+            known = np.minimum(ids.flatten().to_numpy(zero_copy_only=False), len(spelled) - 1)
+            parts = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32),
+                                             spelled.take(pa.array(known)))
+            texts = [text.decode("utf-8", "replace") for text in pc.binary_join(parts, b"").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())],
                                   [*batch.schema.names, column])
 
-    return map_batches(encoded, decode_batches, schema)
+    return decode_batches
+
+
+def encode(docs: DataFrame, vocabulary_path: str, lexicon_share: float = LEXICON_SHARE) -> DataFrame:
+    """The documents with a column ids: the token ids of the whole text.
+
+    A null text counts as empty and gives no ids. The strings of special tokens
+    become their single id, as in the tokenizer itself. The lexicon holds the
+    words of at least lexicon_share of the corpus; it changes the speed only. A
+    column that is already named ids is replaced."""
+    docs = docs.drop("ids")
+    return map_batches(docs, _encoder(docs, vocabulary_path, lexicon_share),
+                       with_column(docs, "ids", "array<int>"))
+
+
+def decode(encoded: DataFrame, vocabulary_path: str, column: str = "decoded") -> DataFrame:
+    """The encoded rows with the text that their ids spell, special tokens
+    included. Bytes that are no UTF-8 become U+FFFD; null ids give an empty
+    text, as do ids outside the vocabulary."""
+    encoded = encoded.drop(column)
+    return map_batches(encoded, _decoder(encoded, vocabulary_path, column),
+                       with_column(encoded, column, "string"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary_path: str,
+                      lexicon_share: float = LEXICON_SHARE) -> DataFrame:
+    """What decode(encode(docs)) gives, with both steps in the same Python
+    workers: chained separately, they would hold twice as many at a time."""
+    docs = docs.drop("ids", "decoded")
+    encoder = _encoder(docs, vocabulary_path, lexicon_share)
+    decoder = _decoder(docs, vocabulary_path, "decoded")
+    schema = with_column(docs, "ids", "array<int>").add("decoded", "string")
+    return map_batches(docs, lambda batches: decoder(encoder(batches)), schema)

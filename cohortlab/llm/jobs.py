@@ -55,9 +55,7 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    path = vocabulary_path()
-    encoded = byte_pairs.encode(docs, path).drop("text")
-    return byte_pairs.decode(encoded, path).select(
+    return byte_pairs.encode_and_decode(docs, vocabulary_path()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -55,12 +55,13 @@ def share_file(spark: SparkSession, prefix: str, write: Callable[[str], None]) -
 
 
 def slices(batches: Batches, column: str, most_bytes: int = 1 << 22) -> Batches:
-    """The batches cut so that a text column holds about most_bytes at a time;
-    a longer text stands alone."""
+    """The batches cut so that a text column holds about most_bytes at a time,
+    or a list column as many elements; a longer value stands alone."""
     for batch in batches:
         start = size = 0
-        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(
-            zero_copy_only=False)
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        lengths = measure(values).fill_null(0).to_numpy(zero_copy_only=False)
         for i, n in enumerate(lengths):
             if size and size + n > most_bytes:
                 yield batch.slice(start, i - start)

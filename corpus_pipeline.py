@@ -42,8 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the token ids of every text, and the text they decode to."""
-    path = jobs.vocabulary_path()
-    return byte_pairs.decode(byte_pairs.encode(docs, path), path)
+    return byte_pairs.encode_and_decode(docs, jobs.vocabulary_path())
 
 
 STAGES: list[tuple[str, Stage]] = [

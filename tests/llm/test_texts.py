@@ -29,7 +29,11 @@ def test_tokens_equal_the_tokenizers_own(spark):
         text = rows[row.doc_id] or ""
         assert row.ids == own.encode(text, add_special_tokens=False).ids
         assert row.decoded == text
+    together = byte_pairs.encode_and_decode(docs, vocabulary_path(), lexicon_share=0.01)
+    assert together.columns == decoded.columns
+    assert sorted(together.collect(), key=str) == sorted(decoded.collect(), key=str)
     assert byte_pairs.encode(docs.limit(0), vocabulary_path()).count() == 0
+    assert byte_pairs.encode_and_decode(docs.limit(0), vocabulary_path()).count() == 0
 
 
 def test_lexicon_finds_exactly_its_words():
