@@ -292,7 +292,7 @@ def dense_adam_train(spark: SparkSession, root: str, steps: int = 100, seed: int
                      learning_rate: float = 0.01) -> DataFrame:
     """The project recipe: N(0, 1) start, raw inputs, full-batch Adam at 0.01.
     Returns every parameter after the last step."""
-    vectors = vectors_of(retention_table(spark, root))
+    vectors = _once(vectors_of(retention_table(spark, root)))
     train_part, _ = prepare.train_test_split(vectors, "user_id", seed, TEST_SHARE)
     laid = _laid(train_part, "survival")
     net = random_network([len(FEATURE_NAMES), *HIDDEN, 1], seed, init="normal")
