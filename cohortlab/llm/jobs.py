@@ -19,7 +19,7 @@ from cohortlab.llm import (
     warc,
     word_pieces,
 )
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import in_fold, read_table
 from cohortlab.session import unique_work_path
 
 
@@ -96,8 +96,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The probability of every document, learned from four fifths of them."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    held_out = in_fold("doc_id", 5, 1)
     return likelihood.text_likelihoods(
-        read_table(spark, root, "documents"), fold != 1,
+        read_table(spark, root, "documents"), ~held_out,
         os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")).withColumn(
-        "held_out", fold == 1)
+        "held_out", held_out)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import Batches, map_batches, slices, with_column
+from cohortlab.llm.tables import Batches, in_fold, map_batches, slices, with_column
 from cohortlab.llm.words import text_bytes
 
 BUCKETS = 1 << 15
@@ -166,4 +166,4 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def is_training(doc_id: str = "doc_id") -> Column:
     """The three quarters of the documents that a model is fitted on."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 != 2
+    return ~in_fold(doc_id, 4, 2)

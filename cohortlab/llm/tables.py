@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,6 @@ def runs(batches: Batches, key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def in_fold(doc_id: str, folds: int, fold: int):
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to a fold of a repeatable split by id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
