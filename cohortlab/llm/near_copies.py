@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components
-from cohortlab.llm.tables import Batches, map_batches, materialize, runs, slices
+from cohortlab.llm.tables import Batches, map_batches, materialize, runs, slices, with_group
 from cohortlab.llm.words import grams, mix, word_hashes
 
 SHINGLE = 5
@@ -105,7 +105,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """Edges between documents that share a leaf of a tree and look similar."""
 
     def counted(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
+        return with_group(rows, "node", "doc_id", F.count("*").alias("n"),
+                          F.min("doc_id").alias("hub")).where("n > 1")
 
     tokens = docs.select("doc_id", F.posexplode("tokens").alias("tree", "token"))
     roots = counted(tokens.select("doc_id", F.xxhash64("tree", "token").alias("node")))
@@ -121,8 +122,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         children = F.expr(f"IF(pmod(xxhash64(node, 0), 3) = 0, array({child.format(1)}, {child.format(2)}), "
                           f"array({child.format(1)}))")
         rows = materialize(counted(large.select("doc_id", "sketch", F.explode(children).alias("node"))), "nodes")
-    hubs = rows.groupBy("node").agg(F.min("doc_id").alias("b"))
-    return edges.unionByName(rows.join(hubs, "node").select(F.col("doc_id").alias("a"), "b"))
+    return edges.unionByName(rows.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
 
 
 def link(sets: list[np.ndarray]) -> np.ndarray:
@@ -164,11 +164,10 @@ def _confirmed(docs: DataFrame, sizes: DataFrame, clusters: DataFrame) -> DataFr
     members = clusters.unionByName(clusters.select(F.col("b").alias("a"), "b").distinct())
     members = members.select(F.col("a").alias("doc_id"), F.col("b").alias("cluster")).join(
         sizes.select("doc_id", "n_shingles"), "doc_id")
-    blocks = members.groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
     tasks = F.expr("transform(sequence(0, blocks - 1), other -> xxhash64(cluster, "
                    "least(block, other), greatest(block, other)))")
-    dealt = (members.join(blocks, "cluster")
+    dealt = (with_group(members, "cluster", "doc_id", blocks)
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .select("doc_id", tasks.alias("tasks")))
     rows = (docs.select("doc_id", "text").join(dealt, "doc_id")

@@ -32,6 +32,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_group(rows: DataFrame, key: str, by: str, *measures: Column) -> DataFrame:
+    """Every row with measures of the group of rows that share its key (not null).
+
+    A group may hold a third of all rows: they are joined in up to 64 parts,
+    dealt by a second column, and the measures are repeated for these alone."""
+    dealt = rows.withColumn("part", F.expr(f"int(pmod(xxhash64({by}), 64))"))
+    groups = dealt.groupBy(key).agg(*measures, F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+    parts = F.explode(F.expr("filter(sequence(0, 63), part -> getbit(parts, part) = 1)"))
+    return dealt.join(groups.withColumn("part", parts).drop("parts"), [key, "part"]).drop("part")
+
+
 def with_column(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of the rows with one more column at the end."""
     return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
