@@ -164,6 +164,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(docs, predict, schema)
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(_LETTERS), F.lit(False))
+
+
 def is_training(doc_id: str = "doc_id") -> Column:
     """The three quarters of the documents that a model is fitted on."""
     return ~in_fold(doc_id, 4, 2)

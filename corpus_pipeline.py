@@ -18,8 +18,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without letters."""
+    """Drop documents in no language: null texts and texts without letters.
+
+    Without labelled documents there is no language to tell; the same are dropped."""
     model = language.fit_languages(docs.where(language.is_training()))
+    if not model.languages:
+        return docs.where(language.has_letters())
     judged = language.identify(docs, model)
     return judged.where(judged["lang_pred"] != language.UNDETERMINED).select(docs.columns)
 
