@@ -96,7 +96,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The probability of every document, learned from four fifths of them."""
-    held_out = in_fold("doc_id", 5, 1)
+    held_out = F.coalesce(in_fold("doc_id", 5, 1), F.lit(True))
     return likelihood.text_likelihoods(
         read_table(spark, root, "documents"), ~held_out,
         os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")).withColumn(

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.byte_pairs import byte_symbols
-from cohortlab.llm.tables import Batches, map_batches, materialize, slices
+from cohortlab.llm.tables import ROW, Batches, map_batches, materialize, slices
 
 #: Words with at least this share of all tokens are looked up, so there are at
 #: most 1 / share of them.
@@ -167,7 +167,8 @@ def text_likelihoods(docs: DataFrame, training: Column, vocabulary_path: str) ->
     Both learn from the rows for which training holds. n_tokens counts the words
     and the end, n_known those seen in training, train_tokens all that were.
     A-Z count as a-z; words are separated by space and 0x09-0x0D. A null text is
-    empty: its end alone is scored. doc_id must tell the rows apart."""
+    empty: its end alone is scored. Every row is scored by itself, also if its
+    doc_id is null or repeated."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -204,7 +205,8 @@ def text_likelihoods(docs: DataFrame, training: Column, vocabulary_path: str) ->
         frequent = table.value
         for batch in slices(batches, "text"):
             ids, words, times, sums = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for row, doc_id, text in zip(batch.column(ROW).to_pylist(), batch.column("doc_id").to_pylist(),
+                                         batch.column("text")):
                 bag = Counter((text.as_py() or "").encode().translate(_FOLD).split())
                 known, base, score = end
                 rare = []
@@ -214,24 +216,25 @@ def text_likelihoods(docs: DataFrame, training: Column, vocabulary_path: str) ->
                     else:
                         known, base, score = (known + n * found[0], base + n * found[1],
                                               score + n * found[2])
-                ids.extend([doc_id] * (len(rare) + 1))
-                words.append(b" %d" % doc_id)
+                ids.extend([row] * (len(rare) + 1))
+                words.append(b" %d" % row)
                 words.extend(rare)
                 times.append(0)
                 times.extend(map(bag.__getitem__, rare))
-                sums.append((bag.total() + 1, known, base, score))
-                sums.extend([(None,) * 4] * len(rare))
+                sums.append((doc_id, bag.total() + 1, known, base, score))
+                sums.extend([(None,) * 5] * len(rare))
             yield pa.record_batch(
                 [pa.array(ids, pa.int64()), pa.array(words, pa.binary()), pa.array(times, pa.int64()),
-                 *[pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(),
-                                                              pa.float64()))]],
-                ["doc_id", "word", "n", "n_tokens", "n_known", "base", "own"])
+                 *[pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.int64(),
+                                                              pa.float64(), pa.float64()))]],
+                [ROW, "word", "n", "doc_id", "n_tokens", "n_known", "base", "own"])
 
-    parts = map_batches(docs.select("doc_id", "text"), sum_texts,
-                        "doc_id long, word binary, n long, n_tokens long, n_known long, base double, own double")
+    parts = map_batches(docs.select(F.monotonically_increasing_id().alias(ROW), "doc_id", "text"), sum_texts,
+                        f"{ROW} long, word binary, n long, doc_id long, n_tokens long, n_known long, "
+                        "base double, own double")
     joined = parts.join(scored.where(~often).drop("n_all"), "word", "left")
     both = lambda own, column: F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(F.col("n") * F.col(column), F.lit(0)))
-    return joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), both("n_known", "known").alias("n_known"),
+    return joined.groupBy(ROW).agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), both("n_known", "known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        both("base", "base_score").alias("base_score"), both("own", "score").alias("score"))
+        both("base", "base_score").alias("base_score"), both("own", "score").alias("score")).drop(ROW)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import components
-from cohortlab.llm.tables import Batches, map_batches, materialize, runs, slices, with_group
+from cohortlab.llm.tables import ROW, Batches, map_batches, materialize, numbered, runs, slices, with_group
 from cohortlab.llm.words import grams, mix, word_hashes
 
 SHINGLE = 5
@@ -64,12 +64,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
                              least[:TREES].astype(np.int64), least.astype(np.uint8).tobytes()))
             size, one, two, tokens, bits = zip(*rows)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(one, pa.int64()),
+                [batch.column("doc_id"), batch.column("name"), pa.array(size, pa.int64()), pa.array(one, pa.int64()),
                  pa.array(two, pa.int64()), pa.array(list(tokens), pa.list_(pa.int64())), pa.array(bits)],
-                ["doc_id", "n_shingles", "one", "two", "tokens", "sketch"])
+                ["doc_id", "name", "n_shingles", "one", "two", "tokens", "sketch"])
 
-    return map_batches(docs.select("doc_id", "text"), sketch,
-                       "doc_id long, n_shingles long, one long, two long, tokens array<long>, sketch binary")
+    return map_batches(docs.select("doc_id", "name", "text"), sketch,
+                       "doc_id long, name long, n_shingles long, one long, two long, tokens array<long>, "
+                       "sketch binary")
 
 
 def _close_in_nodes(rows: DataFrame) -> DataFrame:
@@ -187,13 +188,20 @@ def _confirmed(docs: DataFrame, sizes: DataFrame, clusters: DataFrame) -> DataFr
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """Per document: n_shingles, component_id (the smallest doc_id that links
-    lead to, itself included) and kept (whether that is its own).
+    lead to, itself included) and kept (whether the document is the one that
+    stands for its group: that with this doc_id).
 
     Two documents are linked if they share 75 per cent or more of the shingles
     that either has. Case of A-Z and white space do not count. Null and blank
-    texts have no shingles and no links. Rows without a doc_id are left out;
-    doc_id must tell the others apart."""
-    docs = docs.where("doc_id IS NOT NULL")
+    texts have no shingles and no links. Every row is a document of its own, also
+    if its doc_id is null or repeated: one row of a group is kept, and
+    component_id is null only if no row of the group has a doc_id."""
+    return judged(numbered(docs.select("doc_id", "text"))).drop(ROW)
+
+
+def judged(rows: DataFrame) -> DataFrame:
+    """near_copies of numbered rows, with their numbers."""
+    docs = rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("name"), "text")
     sketches = materialize(_sketches(docs), "sketches")
     worded = sketches.where("n_shingles > 0")
     copies = materialize(worded.groupBy("one", "two").agg(F.min("doc_id").alias("copy_of")), "copies")
@@ -202,8 +210,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     linked = components(_confirmed(docs, distinct, clusters))
     heads = (copies.join(linked, copies["copy_of"] == linked["a"], "left")
              .select("one", "two", F.coalesce("b", "copy_of").alias("head")))
-    found = (sketches.select("doc_id", "n_shingles", "one", "two").join(heads, ["one", "two"], "left")
-             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("head"))
-                         .otherwise(F.col("doc_id"))))
-    return found.select("doc_id", "n_shingles", "component_id",
-                        (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    found = (sketches.select("doc_id", "name", "n_shingles", "one", "two").join(heads, ["one", "two"], "left")
+             .withColumn("head", F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(F.col("doc_id"))))
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id")).alias("first")
+    return with_group(found.select("doc_id", "name", "n_shingles", "head"), "head", "doc_id", first).select(
+        F.col("doc_id").alias(ROW), F.col("name").alias("doc_id"), "n_shingles",
+        F.col("first.name").alias("component_id"), (F.col("doc_id") == F.col("first.doc_id")).alias("kept"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from cohortlab.session import ship_package, unique_work_path
 
 Batches = Iterator[pa.RecordBatch]
+ROW = "_row"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,6 +33,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The same rows, written once with a number of their own in the column ROW:
+    it tells rows apart whose ids are null or repeated."""
+    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def with_group(rows: DataFrame, key: str, by: str, *measures: Column) -> DataFrame:
     """Every row with measures of the group of rows that share its key (not null).
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm import byte_pairs, jobs, language, near_copies, overlap, pii
-from cohortlab.llm.tables import materialize, read_table
+from cohortlab.llm.tables import ROW, materialize, numbered, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -29,9 +29,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    kept = near_copies.near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near copies;
+    of repeated rows one stays, and rows without a doc_id are judged alike."""
+    rows = numbered(docs)
+    kept = near_copies.judged(rows).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

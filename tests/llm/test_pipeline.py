@@ -1,6 +1,11 @@
 """Stages of the corpus pipeline on rows that real tables rarely hold."""
 
+import os
+from collections import Counter
+
 import corpus_pipeline
+from cohortlab.llm import likelihood, near_copies, overlap
+from cohortlab.llm.jobs import vocabulary_path
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -11,3 +16,27 @@ def test_unlabelled_documents_stay(spark):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_repeated_rows_and_null_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(7, text("a")), (7, text("a")), (3, text("b")), (None, text("b")), (None, text("c")),
+            (None, text("c")), (None, text("d")), (7, text("e")), (None, text("item"))]
+    docs = spark.createDataFrame([(*row, None) for row in rows], DOCS)
+    groups = near_copies.near_copies(docs).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in groups) == Counter(
+        [(7, 7, True), (7, 7, False), (3, 3, True), (None, 3, False), (None, None, True),
+         (None, None, False), (None, None, True), (7, 7, True), (None, None, True)])
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    ids = lambda docs: Counter((r.doc_id, r.text[0]) for r in docs.collect())
+    expected = Counter([(7, "a"), (3, "b"), (None, "c"), (None, "d"), (7, "e"), (None, "i")])
+    assert ids(kept) == expected
+    items = spark.createDataFrame([(1, text("item"))], "item_id long, text string")
+    assert ids(overlap.remove_contaminated(kept, items)) == expected - Counter([(None, "i")])
+
+
+def test_likelihoods_of_repeated_and_null_ids(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a"), (None, "b c d")], "doc_id long, text string")
+    path = os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")
+    found = likelihood.text_likelihoods(docs, docs["doc_id"] == 1, path).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter([(1, 3), (1, 3), (None, 2), (None, 4)])
