@@ -113,21 +113,48 @@ def _confirmed(kind: Kind) -> Column:
         f"x -> x.score >= {REPORTED_SCORE}D) END")
 
 
+#: Spans as structs s, e, k by start, the longer first; overlapping ones are
+#: joined under the first one's kind. Lists grow in chunks, as in _starts.
+_SORTED = "array_sort(transform(spans, x -> named_struct('s', x.start, 'e', -x.end, 'k', x.kind)))"
+_NO_SPANS = "cast(array() AS array<struct<s: int, e: int, k: string>>)"
+_JOIN = ("CASE WHEN size(a) > 0 AND x.s < element_at(a, -1).e THEN concat(slice(a, 1, size(a) - 1), "
+         "array(named_struct('s', element_at(a, -1).s, 'e', greatest(element_at(a, -1).e, -x.e), "
+         "'k', element_at(a, -1).k))) "
+         "ELSE concat(a, array(named_struct('s', x.s, 'e', -x.e, 'k', x.k))) END")
+
+
+def _chunks(array: str) -> str:
+    """SQL for an array (not empty) cut into about as many chunks as each holds."""
+    width = f"int(ceil(sqrt(size({array}))))"
+    return (f"transform(sequence(0, int((size({array}) - 1) / {width})), "
+            f"c -> slice({array}, c * {width} + 1, {width}))")
+
+
 def mask(docs: DataFrame) -> DataFrame:
     """The documents with every span that find_spans reports replaced in the
-    text by its kind in brackets; all other text and columns stay as they are."""
-    for kind in KINDS:
-        found = docs.withColumn("_found", F.regexp_extract_all(
-            F.coalesce("text", F.lit("")), F.lit(kind.pattern), F.lit(0)))
-        confirmed = kind.confirm
-        if kind.score < REPORTED_SCORE:
-            confirmed += (f" AND lower(right(g, {CONTEXT_CHARS})) RLIKE '{kind.context}'")
-        docs = found.withColumn("text", F.expr(
-            f"CASE WHEN size(_found) = 0 THEN text ELSE array_join(zip_with("
-            f"split(text, {_sql(kind.pattern)}, -1), _found, (g, m) -> concat(g, "
-            f"CASE WHEN m IS NULL THEN '' WHEN {confirmed} THEN '[{kind.name.upper()}]' ELSE m END"
-            f")), '') END")).drop("_found")
-    return docs
+    text by its kind in brackets; all other text and columns stay as they are.
+    Spans that overlap are replaced together, by the kind that starts first."""
+    held = docs.withColumnRenamed("spans", "_spans")
+    found = find_spans(held).withColumn("_sorted", F.expr(_SORTED))
+    # The last span of a chunk may reach into the next: it is carried over.
+    joined = found.withColumn("_joined", F.expr(
+        f"CASE WHEN size(_sorted) > 0 THEN transform(array(aggregate({_chunks('_sorted')}, "
+        f"named_struct('all', cast(array() AS array<array<struct<s: int, e: int, k: string>>>), "
+        f"'last', {_NO_SPANS}), (o, chunk) -> transform(array(aggregate(chunk, o.last, (a, x) -> {_JOIN})), "
+        "r -> named_struct('all', concat(o.all, array(slice(r, 1, size(r) - 1))), "
+        "'last', slice(r, -1, 1)))[0])), o -> concat(flatten(o.all), o.last))[0] END"))
+    # Each chunk of spans is cut from its own part of the text, so that no
+    # span is looked for from the start of a long text.
+    part = ("transform(chunk, (x, i) -> concat(substring(p.t, IF(i = 0, p.b, chunk[i - 1].e) - p.b + 1, "
+            "x.s - IF(i = 0, p.b, chunk[i - 1].e)), '[', upper(x.k), ']'))")
+    begin = "IF(n = 0, 0, chunks[n - 1][size(chunks[n - 1]) - 1].e)"
+    parts = (f"transform(array({_chunks('_joined')}), chunks -> flatten(transform(chunks, (chunk, n) -> "
+             f"transform(array({begin}), b -> transform(array(named_struct('b', b, 't', "
+             f"substring(text, b + 1, element_at(chunk, -1).e - b))), p -> {part})[0])[0])))[0]")
+    text = F.expr(f"CASE WHEN _joined IS NULL THEN text ELSE concat(array_join({parts}, ''), "
+                  "substring(text, element_at(_joined, -1).e + 1)) END")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in held.columns]).toDF(
+        *docs.columns)
 
 
 def span_digests(spans: DataFrame) -> DataFrame:

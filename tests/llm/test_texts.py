@@ -90,6 +90,23 @@ def test_checksums_and_context_decide_and_masks_hide(spark):
     assert masked[2] == rows[2] and masked[3] is None
 
 
+def test_masks_cover_every_reported_span(spark):
+    draw = random.Random(8)  # all numbers and addresses here are made up for the test
+    rows = ["call +33.1.42.68.53.00 now", "é🙂 1.2.3.4@x.de, 10.0.0.1", None, "", "a@b.c " * 500]
+    rows += ["".join(draw.choice("ab@@..--++0011239  ()é🙂%_") for _ in range(400)) for _ in range(200)]
+    docs = texts(spark, rows).selectExpr("*", "'own' AS spans")
+    masked = {r.doc_id: r for r in pii.mask(docs).collect()}
+    assert masked[0].text == "call [PHONE] now" and masked[1].text == "é🙂 [EMAIL], [IP]"
+    for row in pii.find_spans(docs).collect():
+        text, out, end, at = rows[row.doc_id], [], 0, 0
+        for s in sorted(row.spans, key=lambda s: (s.start, -s.end)):
+            if s.start >= end:
+                out += [text[at:s.start], f"[{s.kind.upper()}]"]
+            at = end = max(end, s.end)
+        expected = text if text is None else "".join(out) + text[at:]
+        assert (masked[row.doc_id].text, masked[row.doc_id].spans) == (expected, "own")
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the thing with other words that", "de": "der schein und keit ungen auf", "fr": "éau les une que est dans"}
     draw = random.Random(3)
