@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (
+    alignment,
     byte_pairs,
     language,
     likelihood,
     near_copies,
     neighbours,
     overlap,
+    packing,
     pii,
     repeats,
     warc,
@@ -23,9 +25,13 @@ from cohortlab.llm.tables import in_fold, read_table
 from cohortlab.session import unique_work_path
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The byte-level vocabulary file in the tokenizer folder."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+#: The id behind every packed document.
+END_OF_DOCUMENT = 1
+
+
+def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A file in the tokenizer folder: the byte-level vocabulary unless named."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -101,3 +107,20 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "documents"), ~held_out,
         os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")).withColumn(
         "held_out", held_out)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096."""
+    pieces = packing.token_pieces(read_table(spark, root, "documents").select("doc_id", "text"),
+                                  vocabulary_path(name="word_bpe_49k.json"), END_OF_DOCUMENT)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+                                      F.crc32("tokens").alias("ids_crc32")))
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    aligned = alignment.align_tokens(read_table(spark, root, "documents").select("doc_id", "text"),
+                                     vocabulary_path(), vocabulary_path(name="piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
