@@ -7,12 +7,11 @@ compiled, with their ids, into a minimal acyclic automaton: words share
 prefixes and suffixes, and the number of words passed over on the way to a
 final state is the word's rank, which finds its ids. The automaton is one flat
 file that Spark hands to the executors and workers memory-map. Words outside
-it are merged pair by pair.
+it are merged pair by pair, as the vocabulary did.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
 import json
 from collections import Counter
@@ -22,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ SPLIT = regex.compile(
 #: most 1 / share of them.
 LEXICON_SHARE = 1 / 500_000
 CACHED_WORDS = 300_000
-_NO_PAIR = 1 << 40
+LONGEST_ENTRY = 64  #: bytes; longer words are merged wherever they occur
 
 
 def byte_symbols() -> dict[str, int]:
@@ -64,94 +64,23 @@ class Vocabulary:
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content in self.specials:
             self.ids.pop(content.encode(), None)
-        self.merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = map(spell, pair.split(" ") if isinstance(pair, str) else pair)
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
-        order = sorted(self.merges.items())
-        self.pairs = np.array([a << 32 | b for (a, b), _ in order], dtype=np.int64)
-        self.pair_ranks = np.array([rank for _, (rank, _) in order], dtype=np.int64)
-        self.joined = np.array([i for _, i in self.merges.values()], dtype=np.int64)
-        self.bytes = [self.ids[bytes([b])] for b in range(256)]
+        joined = ["".join(pair.split(" ") if isinstance(pair, str) else pair)
+                  for pair in spec["model"]["merges"]]
+        ranks = [self.ids[spell(piece)] for piece in joined]
+        if ranks != sorted(ranks):
+            raise ValueError("the ids do not follow the order of the merges")
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT.pattern, mergeable_ranks=self.ids,
+                                          special_tokens={})
         self.pieces = {i: p for p, i in self.ids.items()}
         self.pieces |= {i: c.encode() for c, i in self.specials.items()}
         self.special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True)))
             + ")") if self.specials else None
 
-    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Ids of each word: the pair of lowest rank joins first, leftmost first.
-        All words take their next step together; long ones go one by one."""
-        found = [self._merge_long([self.bytes[b] for b in w]) if len(w) > 64 else () for w in words]
-        short = [i for i, w in enumerate(words) if 0 < len(w) <= 64]
-        lengths = np.fromiter((len(words[i]) for i in short), np.int64, len(short))
-        owner = np.repeat(np.array(short, dtype=np.int64), lengths)
-        ids = np.array(self.bytes, dtype=np.int64)[
-            np.frombuffer(b"".join(words[i] for i in short), dtype=np.uint8)]
-        ranks = self._ranks(ids, owner, np.arange(len(ids)))
-        while len(ids):
-            heads = np.flatnonzero(np.diff(owner, prepend=-1))
-            best = np.minimum.reduceat(ranks, heads)
-            sizes = np.diff(heads, append=len(ids))
-            done = best == _NO_PAIR
-            if done.any():
-                for start, size in zip(heads[done].tolist(), sizes[done].tolist()):
-                    found[owner[start]] = tuple(ids[start:start + size].tolist())
-                open_ = np.repeat(~done, sizes)
-                ids, owner, ranks = ids[open_], owner[open_], ranks[open_]
-                best, sizes = best[~done], sizes[~done]
-                if not len(ids):
-                    break
-            at = np.flatnonzero(ranks == np.repeat(best, sizes))
-            at = at[np.diff(owner[at], prepend=-1) != 0]
-            ids[at] = self.joined[ranks[at]]
-            stay = np.ones(len(ids), dtype=bool)
-            stay[at + 1] = False
-            ids, owner, ranks = ids[stay], owner[stay], ranks[stay]
-            at -= np.arange(len(at))
-            changed = np.concatenate([at, at[at > 0] - 1])
-            ranks[changed] = self._ranks(ids, owner, changed)
-        return found
-
-    def _ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Merge ranks of the pairs that start at the given places."""
-        after = np.minimum(at + 1, len(ids) - 1)
-        pair = ids[at] << 32 | ids[after]
-        slot = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        fits = (self.pairs[slot] == pair) & (after > at) & (owner[at] == owner[after])
-        return np.where(fits, self.pair_ranks[slot], _NO_PAIR)
-
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of words that are no special tokens."""
-        parts = [SPLIT.findall(word) for word in words]
-        merged = iter(self.merge([part.encode() for word in parts for part in word]))
-        return [tuple(itertools.chain.from_iterable(itertools.islice(merged, len(word))))
-                for word in parts]
-
-    def _merge_long(self, ids: list[int]) -> tuple[int, ...]:
-        n = len(ids)
-        after, before = [*range(1, n), -1], [*range(-1, n - 1)]
-        queue = []
-
-        def offer(i: int) -> None:
-            j = after[i]
-            if j >= 0 and (found := self.merges.get((ids[i], ids[j]))):
-                heapq.heappush(queue, (found[0], i, ids[i], ids[j], found[1]))
-
-        for i in range(n - 1):
-            offer(i)
-        while queue:
-            _, i, left, right, joined = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] != left or j < 0 or ids[j] != right:
-                continue
-            ids[i], ids[j], after[i] = joined, -1, after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
-        return tuple(i for i in ids if i >= 0)
+    def merge(self, word: str) -> bytes:
+        """The ids of a word that is no special token, as 32-bit values: of all
+        pairs the one that the vocabulary merged first joins first."""
+        return np.array(self.encoding.encode_ordinary(word), "<i4").tobytes()
 
     def words(self, text: str) -> list[str]:
         """A text cut before each space. That is where no pair can join, unless
@@ -168,8 +97,9 @@ class Vocabulary:
                 for word in ([part] if part in self.specials else SPLIT.findall(part))]
 
 
-def compile_lexicon(entries: dict[bytes, tuple[int, ...]]) -> np.ndarray:
-    """The minimal acyclic automaton of the entries as one int32 array.
+def compile_lexicon(entries: dict[bytes, bytes]) -> np.ndarray:
+    """The minimal acyclic automaton of the entries as one int32 array; each
+    word's output is its ids as 32-bit values.
 
     Words are added in order; once a branch can no longer change, its states
     are merged with equal ones seen before, so suffixes are shared. An edge
@@ -214,8 +144,8 @@ def compile_lexicon(entries: dict[bytes, tuple[int, ...]]) -> np.ndarray:
             skips.append(passed)
             passed += sizes[target]
     finals = [final for final, _ in edges_of]
-    starts = np.cumsum([0, *(len(entries[w]) for w in words)])
-    ids = [i for w in words for i in entries[w]]
+    starts = np.cumsum([0, *(len(entries[w]) // 4 for w in words)])
+    ids = np.frombuffer(b"".join(entries[w] for w in words), "<i4")
     parts = [np.asarray(p, dtype=np.int32) for p in (keys, targets, skips, finals, starts, ids)]
     return np.concatenate([[root], [len(p) for p in parts], *parts]).astype(np.int32)
 
@@ -229,8 +159,8 @@ class Lexicon:
         self.keys, self.targets, self.skips, self.finals, self.starts, self.ids = (
             flat[a:b] for a, b in itertools.pairwise(cuts))
 
-    def find(self, words: list[bytes]) -> list[tuple[int, ...] | None]:
-        found: list[tuple[int, ...] | None] = [None] * len(words)
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        found: list[bytes | None] = [None] * len(words)
         if not words or not len(self.keys):
             return found
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
@@ -251,7 +181,7 @@ class Lexicon:
             for i, r, final in zip(at[ended].tolist(), rank[ended].tolist(),
                                    self.finals[state[ended]].tolist()):
                 if final:
-                    found[i] = tuple(self.ids[self.starts[r]:self.starts[r + 1]].tolist())
+                    found[i] = self.ids[self.starts[r]:self.starts[r + 1]].tobytes()
             at, state, rank = at[~ended], state[~ended], rank[~ended]
         return found
 
@@ -261,22 +191,31 @@ def is_loose(word: str) -> bool:
     return word[-1:].isspace() or word[1:2].isspace() and word[0] == " " or not word
 
 
-def frequent_words(docs: DataFrame, vocabulary_name: str, share: float) -> DataFrame:
-    """The words that make up at least a share of all texts, with their counts."""
+def frequent_words(docs: DataFrame, vocabulary_name: str, share: float) -> list[str]:
+    """The words that make up at least a share of all texts.
+
+    Such a word has that share in some part of the texts too, so each part only
+    counts the words that are frequent in it. A word near the limit may be
+    missed for it."""
 
     def count(batches: Batches) -> Batches:
         vocabulary = _load(vocabulary_name)[0]
         for batch in slices(batches, "text", 1 << 25):
-            seen: Counter[str] = Counter()
+            seen: Counter[str | None] = Counter()
             for text in batch.column("text"):
                 seen.update(vocabulary.words(text.as_py() or ""))
-            yield pa.record_batch([pa.array(seen.keys(), pa.string()),
-                                   pa.array(seen.values(), pa.int64())], ["word", "n"])
+            total = seen.total()
+            top = {word: n for word, n in seen.items() if n >= share * total
+                   and len(word.encode()) <= LONGEST_ENTRY and word not in vocabulary.specials
+                   and not is_loose(word)} | {None: total}
+            yield pa.record_batch([pa.array(top.keys(), pa.string()),
+                                   pa.array(top.values(), pa.int64())], ["word", "n"])
 
     counts = materialize(map_batches(docs.select("text"), count, "word string, n long")
                          .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= share * total)
+    total = counts.where("word IS NULL").select("n").first()
+    rows = counts.where(F.col("word").isNotNull() & (F.col("n") >= share * (total[0] if total else 0)))
+    return [row.word for row in rows.select("word").collect()]
 
 
 _LOADED: dict[str, tuple] = {}
@@ -292,7 +231,7 @@ def _load(name: str) -> tuple:
         else:
             for old in [n for n in _LOADED if n.startswith("lexicon")]:
                 del _LOADED[old]
-            _LOADED[name] = (Lexicon(np.memmap(path, dtype=np.int32, mode="r")), {}, set())
+            _LOADED[name] = (Lexicon(np.memmap(path, dtype=np.int32, mode="r")), {})
     return _LOADED[name]
 
 
@@ -318,33 +257,34 @@ def _encoder(docs: DataFrame, vocabulary_path: str, lexicon_share: float) -> Cal
     """The step that adds ids to batches, with a lexicon made from the documents."""
     name, text = _share_vocabulary(docs, vocabulary_path)
     vocabulary = Vocabulary(text)
-    top = [row.word for row in frequent_words(docs, name, lexicon_share).select("word").collect()
-           if not is_loose(row.word) and row.word not in vocabulary.specials]
-    flat = compile_lexicon(dict(zip((w.encode() for w in top), vocabulary.encode_words(top))))
+    flat = compile_lexicon({word.encode(): vocabulary.merge(word)
+                            for word in frequent_words(docs, name, lexicon_share)})
     lexicon_name = share_file(docs.sparkSession, "lexicon", lambda path: flat.tofile(path))
 
     def encode_batches(batches: Batches) -> Batches:
-        vocabulary, (lexicon, known, loose) = _load(name)[0], _load(lexicon_name)
+        vocabulary, (lexicon, known) = _load(name)[0], _load(lexicon_name)
+        known.update({content: np.array([i], "<i4").tobytes() for content, i in vocabulary.specials.items()})
         for batch in slices(batches, "text", 1 << 20):
-            texts = [vocabulary.words(t.as_py() or "") for t in batch.column("text")]
-            if not 0 < len(known) < CACHED_WORDS:
-                known.clear()
-                loose.clear()
-                known.update({c: (i,) for c, i in vocabulary.specials.items()})
-            loose.update(filter(is_loose, set().union(*texts).difference(known)))
-            if loose:
-                texts = [words if loose.isdisjoint(words) else vocabulary.split(text.as_py() or "")
-                         for words, text in zip(texts, batch.column("text"))]
-            new = list(set().union(*texts).difference(known))
-            known.update(zip(new, lexicon.find([w.encode() for w in new])))
-            unseen = [w for w in new if known[w] is None]
-            known.update(zip(unseen, vocabulary.encode_words(unseen)))
-            ids = [np.fromiter(itertools.chain.from_iterable(map(known.__getitem__, words)),
-                               np.int32) for words in texts]
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            values = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, values)],
-                                  [*batch.schema.names, "ids"])
+            texts = [vocabulary.words(text.as_py() or "") for text in batch.column("text")]
+            new = [*set().union(*texts).difference(known)]
+            known.update(zip(new, lexicon.find([word.encode() for word in new])))
+            for word in new:
+                if known[word] is None and not is_loose(word):
+                    known[word] = vocabulary.merge(word)
+            ids = []
+            for text, words in zip(batch.column("text"), texts):
+                parts = [*map(known.__getitem__, words)]
+                if None in parts:  # loose words: the text may not be cut there
+                    parts = [known.get(word) or vocabulary.merge(word)
+                             for word in vocabulary.split(text.as_py() or "")]
+                ids.append(b"".join(parts))
+            if len(known) > CACHED_WORDS:  # the first ones stay, the frequent among them
+                for word in new:
+                    del known[word]
+            offsets = np.cumsum([0, *(len(part) // 4 for part in ids)]).astype(np.int32)
+            yield pa.record_batch(
+                [*batch.columns, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))],
+                [*batch.schema.names, "ids"])
 
     return encode_batches
 

@@ -17,7 +17,7 @@ def texts(spark, rows, kind="text string"):
     return spark.createDataFrame([(i, t) for i, t in enumerate(rows)], f"doc_id long, {kind}")
 
 
-def test_tokens_equal_the_tokenizers_own(spark):
+def test_tokens_equal_the_tokenizers_own(spark, monkeypatch):
     from tokenizers import Tokenizer
     own = Tokenizer.from_file(vocabulary_path())
     draw = random.Random(1)
@@ -29,6 +29,7 @@ def test_tokens_equal_the_tokenizers_own(spark):
         text = rows[row.doc_id] or ""
         assert row.ids == own.encode(text, add_special_tokens=False).ids
         assert row.decoded == text
+    monkeypatch.setattr(byte_pairs, "CACHED_WORDS", 3)
     together = byte_pairs.encode_and_decode(docs, vocabulary_path(), lexicon_share=0.01)
     assert together.columns == decoded.columns
     assert sorted(together.collect(), key=str) == sorted(decoded.collect(), key=str)
@@ -36,8 +37,14 @@ def test_tokens_equal_the_tokenizers_own(spark):
     assert byte_pairs.encode_and_decode(docs.limit(0), vocabulary_path()).count() == 0
 
 
+def test_a_very_long_word(spark):
+    text = "".join(random.Random(9).choices("abcdefgh", k=3_000_000))
+    row = byte_pairs.encode_and_decode(texts(spark, [text]), vocabulary_path()).first()
+    assert row.decoded == text and len(row.ids) < len(text)
+
+
 def test_lexicon_finds_exactly_its_words():
-    entries = {w.encode(): (i, i + 1) for i, w in enumerate(["the", "then", "then a", "pen", "é", "pens"])}
+    entries = {w.encode(): bytes([i, 0, 0, 0] * 2) for i, w in enumerate(["the", "then", "then a", "pen", "é", "pens"])}
     lexicon = byte_pairs.Lexicon(byte_pairs.compile_lexicon(entries))
     assert lexicon.find(list(entries)) == list(entries.values())
     assert lexicon.find([b"th", b"thens", b"", b"q"]) == [None] * 4
