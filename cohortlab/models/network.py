@@ -81,6 +81,11 @@ class Network:
             bs.append(theta[pos:pos + b.size].copy()); pos += b.size
         return Network(ws, bs, self.hidden, self.output, self.shift, self.scale, dict(self.meta))
 
+    def is_weight(self) -> np.ndarray:
+        """1 for weights and 0 for biases, in the order of flat()."""
+        return np.concatenate([np.concatenate([np.ones(w.size), np.zeros(b.size)])
+                               for w, b in zip(self.weights, self.biases)])
+
     # -- binary log loss and its gradient (sigmoid output) --------------------
     def log_loss_grad(self, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
         """Sum over rows of the clipped log loss and of its parameter gradient."""
@@ -163,16 +168,16 @@ def network_from_rows(rows, hidden: str = "sigmoid", output: str = "sigmoid") ->
 
 
 def random_network(sizes: list[int], seed: int, init: str = "normal",
-                   hidden: str = "sigmoid", output: str = "sigmoid") -> Network:
-    """Weights and biases from a seeded generator: 'normal' draws every
-    parameter from N(0, 1); 'glorot' draws weights uniformly in
+                   hidden: str = "sigmoid", output: str = "sigmoid", spread: float = 1.0) -> Network:
+    """Weights and biases from a seeded generator: 'normal' draws every parameter
+    with mean 0 and standard deviation ``spread``; 'glorot' draws weights uniformly in
     +-sqrt(6 / (fan_in + fan_out)) with zero biases; 'zeros' is all zero."""
     rng = np.random.default_rng(seed)
     ws, bs = [], []
     for n_in, n_out in zip(sizes[:-1], sizes[1:]):
         if init == "normal":
-            ws.append(rng.standard_normal((n_in, n_out)))
-            bs.append(rng.standard_normal(n_out))
+            ws.append(spread * rng.standard_normal((n_in, n_out)))
+            bs.append(spread * rng.standard_normal(n_out))
         elif init == "glorot":
             limit = np.sqrt(6.0 / (n_in + n_out))
             ws.append(rng.uniform(-limit, limit, (n_in, n_out)))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,30 +78,26 @@ def score_network(df: DataFrame, network: Network, features: str, keep: Sequence
                   keep_types: str, out: str = "probability") -> DataFrame:
     """Apply a network to an array<double> column in every task, one Arrow
     batch at a time. A sigmoid network yields ``out`` as a double (the
-    positive-class probability); any other output yields array<double>."""
+    positive-class probability); any other output yields array<double>. A vector
+    that is null, has another length or holds a null or NaN gives null."""
     ship_package(df.sparkSession)
-    keep = list(keep)
     single = network.output == "sigmoid" and network.weights[-1].shape[1] == 1
-    out_type = "double" if single else "array<double>"
-    schema = f"{keep_types}, {out} {out_type}" if keep else f"{out} {out_type}"
+    schema = ", ".join([*filter(None, [keep_types]), f"{out} {'double' if single else 'array<double>'}"])
     width = network.sizes[0]
+    vector = F.col(features).cast("array<double>")
+    usable = valid_vector(features, width) & ~F.exists(vector, F.isnan)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            result = batch[keep].copy()
-            vecs = batch[features]
-            ok = vecs.map(lambda v: v is not None and len(v) == width
-                          and not any(x is None or x != x for x in v)).to_numpy(bool)
-            values = [None] * len(batch)
-            if ok.any():
-                x = np.stack([np.asarray(v, dtype=float) for v in vecs[ok]])
-                y = network.predict(x)
-                picked = iter(y[:, 0] if single else list(y))
-                values = [next(picked) if good else None for good in ok]
-            result[out] = values
-            yield result
-
-    return df.select(*keep, features).mapInPandas(apply, schema)
+            vectors = batch.column(batch.num_columns - 1)
+            scores = network.predict(vectors.flatten().to_numpy().reshape(-1, width))
+            found = pa.array(scores[:, 0]) if single else pa.FixedSizeListArray.from_arrays(
+                scores.ravel(), scores.shape[1]).cast(pa.list_(pa.float64()))
+            place = pc.cumulative_sum(vectors.is_valid().cast(pa.int64()))
+            place = pc.if_else(vectors.is_valid(), pc.subtract(place, 1), None)
+            yield pa.record_batch([*batch.columns[:-1], found.take(place)], [*batch.schema.names[:-1], out])
+
+    return df.select(*keep, F.when(usable, vector).alias("_vector")).mapInArrow(apply, schema)
 
 
 def threshold(probability: str | Column, t: float = 0.5) -> Column:

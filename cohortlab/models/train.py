@@ -1,31 +1,36 @@
 """Training dense networks on Spark.
 
-Full-batch training: each step is one Spark job. Every task computes the
-loss and gradient sums of its rows with NumPy, the parameters having been
-broadcast; the driver adds the sums and takes an Adam step. Rows are laid out
-once in a fixed number of gradient buckets (a hash of the row key), sorted
-by key, and the driver adds bucket sums in bucket order, so the result does
-not depend on how the input was partitioned.
-
-Minibatch training draws each step's batch from a seeded assignment of rows
-to batches. A step touches about one batch, so groups of batches are fetched
-in one job each and the steps run on the driver; memory is bounded by the
-group size times the batch size.
+Training rows are laid out once in numbered blocks: one row per block, its
+vectors joined to one array. Which block a row belongs to, and its place there,
+depends on its key alone.
+
+Full-batch training takes one Spark job per step. Every block gives the loss
+and the gradient of each network, and the executors add these up in a tree of
+fixed order. So one row per step reaches the driver, however many blocks there
+are, and the parameters do not depend on how the input was partitioned. Several
+networks can learn in the same pass over the data.
+
+Minibatch descent takes a block as a batch. Its steps follow from each other, so
+a task takes the parameters, walks through the batches of its turn in order and
+hands the new parameters on; it reads no other batches.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.models.network import Network
-from cohortlab.session import ship_package, shared_dir
+from cohortlab.session import ship_package, shared_dir, unique_work_path
+
+ROWS_PER_BLOCK = 20_000
+FAN_IN = 64
+BATCHES_PER_TURN = 50
 
 
 @dataclass
@@ -41,171 +46,183 @@ class History:
         return spark.createDataFrame(list(zip(self.steps, self.losses)), "step int, loss double")
 
 
-def _encode(arr: np.ndarray) -> bytes:
-    buf = io.BytesIO()
-    np.save(buf, arr, allow_pickle=False)
-    return buf.getvalue()
-
-
-def _decode(blob: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(blob), allow_pickle=False)
-
-
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 4096
+@dataclass
+class Blocks:
+    """Training rows in blocks numbered from 0: (block, x, y), x being the
+    vectors of the block one after the other."""
+
+    rows: DataFrame
+    count: int
+
+
+def _joined(df: DataFrame, block: Column, key: str, features: str, label: str) -> DataFrame:
+    members = F.array_sort(F.collect_list(F.struct(
+        F.col(key).alias("key"), F.col(features).alias("x"), F.col(label).cast("double").alias("y"))))
+    return df.groupBy(block.alias("block")).agg(members.alias("rows")).select(
+        "block", F.flatten(F.col("rows.x")).alias("x"), F.col("rows.y").alias("y"))
+
+
+def training_blocks(df: DataFrame, key: str, features: str, label: str,
+                    rows_per_block: int = ROWS_PER_BLOCK) -> Blocks:
+    """The rows in blocks of about rows_per_block, by a hash of the key.
+
+    All vectors (array<double>) have the same length and no nulls. The blocks
+    are checkpointed and kept in memory for the steps that follow."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    count = max(1, -(-df.count() // rows_per_block))
+    keyed = df.withColumn(key, F.col(key).cast("string"))
+    blocks = _joined(keyed, F.pmod(F.xxhash64(key), F.lit(count)).cast("int"), key, features, label)
+    tasks = min(count, max(3 * spark.sparkContext.defaultParallelism, count // 16))
+    return Blocks(blocks.repartition(tasks, "block").checkpoint(eager=True).cache(), count)
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, vectors and labels of every block."""
+    for batch in batches:
+        for block, x, y in zip(*(batch.column(name) for name in ("block", "x", "y"))):
+            labels = y.values.to_numpy()
+            yield block.as_py(), x.values.to_numpy().reshape(len(labels), -1), labels
+
+
+def block_sum(blocks: Blocks, measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+              fan_in: int = FAN_IN) -> np.ndarray:
+    """The sum of measure(vectors, labels) over all blocks, in an order that only
+    their numbers decide; empty without rows."""
+    ship_package(blocks.rows.sparkSession)
+    row = lambda block, values: pa.record_batch(
+        [pa.array([block], pa.int32()), pa.array([values.tobytes()])], ["block", "sums"])
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, x, y in _matrices(batches):
+            yield row(block, np.asarray(measure(x, y), dtype=float))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, total = None, None
+        for batch in batches:
+            for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums").to_pylist()):
+                values = np.frombuffer(sums)
+                if block // fan_in == group:
+                    total = total + values
+                    continue
+                if group is not None:
+                    yield row(group, total)
+                group, total = block // fan_in, values
+        if group is not None:
+            yield row(group, total)
+
+    sums, count = blocks.rows.mapInArrow(measured, "block int, sums binary"), blocks.count
+    while count > 1:
+        count = -(-count // fan_in)
+        sums = (sums.repartition(count, F.floor(F.col("block") / fan_in)).sortWithinPartitions("block")
+                .mapInArrow(added, "block int, sums binary"))
+    found = sums.collect()  # one row; first() would stop the workers, which are to stay
+    return np.frombuffer(found[0]["sums"]) if found else np.empty(0)
+
+
+def _loss_and_gradient(network: Network, x: np.ndarray, y: np.ndarray, loss: str) -> np.ndarray:
+    total, gradient = (network.log_loss_grad(x, y) if loss == "log_loss"
+                       else network.cross_entropy_grad(x, y.astype(int)))
+    return np.concatenate([[total], gradient])
+
+
+def _mean_gradients(blocks: Blocks, networks: Sequence[Network], loss: str) -> list[np.ndarray]:
+    """Mean loss, then mean gradient, of each network, from one pass over the rows."""
+    sums = block_sum(blocks, lambda x, y: np.concatenate(
+        [[len(y)], *(_loss_and_gradient(network, x, y, loss) for network in networks)]))
+    if not len(sums):
+        raise ValueError("no training rows")
+    return np.split(sums[1:] / sums[0], np.cumsum([1 + network.n_params for network in networks])[:-1])
+
+
+def fit_adam(blocks: Blocks, networks: Sequence[Network], steps: int, learning_rate: float = 0.01,
+             loss: str = "log_loss", beta1: float = 0.9, beta2: float = 0.999,
+             epsilon: float = 1e-8, l2: float = 0.0) -> list[tuple[Network, History]]:
+    """Full-batch Adam on the mean loss, plus ``l2 / 2`` times the squared
+    weights (not biases) when ``l2`` is set. Each network learns by itself; a
+    history holds its mean loss over all rows before each step, for steps
+    1..steps."""
+    networks = list(networks)
+    histories = [History() for _ in networks]
+    means = [np.zeros(network.n_params) for network in networks]
+    squares = [np.zeros(network.n_params) for network in networks]
+    for t in range(1, steps + 1):
+        for k, found in enumerate(_mean_gradients(blocks, networks, loss)):
+            histories[k].add(t, float(found[0]))
+            theta = networks[k].flat()
+            g = found[1:] + l2 * theta * networks[k].is_weight() if l2 else found[1:]
+            means[k] = beta1 * means[k] + (1 - beta1) * g
+            squares[k] = beta2 * squares[k] + (1 - beta2) * g * g
+            step = means[k] / (1 - beta1 ** t) / (np.sqrt(squares[k] / (1 - beta2 ** t)) + epsilon)
+            networks[k] = networks[k].with_flat(theta - learning_rate * step)
+    return list(zip(networks, histories))
 
 
-def layout_for_training(df: DataFrame, key: str, features: str, label: str,
-                        n_buckets: int | None = None) -> DataFrame:
-    """Rows keyed, bucketed and sorted for deterministic gradient sums.
+def mean_loss(blocks: Blocks, networks: Sequence[Network], loss: str = "log_loss") -> list[float]:
+    """Mean loss of each network over all rows."""
+    return [float(found[0]) for found in _mean_gradients(blocks, networks, loss)]
 
-    The bucket count grows with the row count (about ``ROWS_PER_BUCKET`` rows
-    each) unless given, so large training sets spread over many tasks while
-    small ones cost one task per step. The layout is checkpointed, cutting
-    the lineage, and kept in memory for the steps that follow.
-    """
-    shared_dir(df.sparkSession)
-    rows = df.select(F.col(key).cast("string").alias("key"),
-                     F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
-    if n_buckets is None:
-        n_buckets = min(MAX_BUCKETS, max(1, -(-rows.count() // ROWS_PER_BUCKET)))
-    laid = (rows.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n_buckets)).cast("int"))
-                .repartition(n_buckets, "bucket")
-                .sortWithinPartitions("bucket", "key"))
-    return laid.checkpoint(eager=True).cache()
 
+def accuracies(blocks: Blocks, networks: Sequence[Network], threshold: float = 0.5) -> list[float | None]:
+    """Share of rows whose decision (1 if the probability exceeds the threshold)
+    equals the label, for each network; None without rows."""
+    sums = block_sum(blocks, lambda x, y: np.array(
+        [len(y), *(np.sum((network.predict(x)[:, 0] > threshold) == (y == 1)) for network in networks)]))
+    return [float(right / sums[0]) for right in sums[1:]] if len(sums) else [None] * len(networks)
 
-def _gradient_job(laid: DataFrame, network: Network, loss: str) -> tuple[float, np.ndarray, int]:
-    spark = laid.sparkSession
-    ship_package(spark)
-    shipped = spark.sparkContext.broadcast(network)
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = shipped.value
-        acc: dict[int, list] = {}
-        for batch in batches:
-            for bucket, part in batch.groupby("bucket", sort=False):
-                x = np.stack(part["x"].to_numpy())
-                y = part["y"].to_numpy()
-                if loss == "log_loss":
-                    l, g = net.log_loss_grad(x, y)
-                else:
-                    l, g = net.cross_entropy_grad(x, y.astype(int))
-                if bucket in acc:
-                    acc[bucket][0] += l
-                    acc[bucket][1] += g
-                    acc[bucket][2] += len(part)
-                else:
-                    acc[bucket] = [l, g, len(part)]
-        yield pd.DataFrame({
-            "bucket": list(acc.keys()),
-            "loss": [v[0] for v in acc.values()],
-            "grad": [_encode(v[1]) for v in acc.values()],
-            "n": [v[2] for v in acc.values()],
-        })
-
-    rows = laid.mapInPandas(sums, "bucket int, loss double, grad binary, n long").collect()
-    shipped.unpersist()
-    rows.sort(key=lambda r: r["bucket"])
-    total_loss, total_grad, n = 0.0, np.zeros(network.n_params), 0
-    for r in rows:
-        total_loss += r["loss"]
-        total_grad = total_grad + _decode(r["grad"])
-        n += r["n"]
-    return total_loss, total_grad, n
-
-
-def fit_adam(laid: DataFrame, network: Network, steps: int, learning_rate: float = 0.01,
-             loss: str = "log_loss", beta1: float = 0.9, beta2: float = 0.999,
-             epsilon: float = 1e-8, l2: float = 0.0) -> tuple[Network, History]:
-    """Full-batch Adam on the mean loss, plus ``l2 / 2`` times the squared
-    weights (not biases) when ``l2`` is set. The history holds the mean loss
-    over all rows before each step, for steps 1..steps."""
-    theta = network.flat()
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
-    history = History()
-    current = network
-    weight_mask = np.concatenate([np.concatenate([np.ones(w.size), np.zeros(b.size)])
-                                  for w, b in zip(network.weights, network.biases)])
-    for t in range(1, steps + 1):
-        total, grad, n = _gradient_job(laid, current, loss)
-        if n == 0:
-            raise ValueError("no training rows")
-        history.add(t, total / n)
-        g = grad / n
-        if l2:
-            g = g + l2 * theta * weight_mask
-        m = beta1 * m + (1 - beta1) * g
-        v = beta2 * v + (1 - beta2) * g * g
-        m_hat = m / (1 - beta1 ** t)
-        v_hat = v / (1 - beta2 ** t)
-        theta = theta - learning_rate * m_hat / (np.sqrt(v_hat) + epsilon)
-        current = current.with_flat(theta)
-    return current, history
-
-
-def mean_loss(laid: DataFrame, network: Network, loss: str = "log_loss") -> float:
-    total, _, n = _gradient_job(laid, network, loss)
-    return total / n if n else float("nan")
-
-
-def feature_scaler(df: DataFrame, features: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per-feature mean and standard deviation (1 where constant), one aggregate."""
-    cols = [F.element_at(F.col(features), i + 1) for i in range(width)]
-    aggs = [F.avg(c) for c in cols] + [F.stddev_pop(c) for c in cols]
-    row = df.agg(*aggs).first()
-    mu = np.array([row[i] or 0.0 for i in range(width)], dtype=float)
-    sd = np.array([row[width + i] or 0.0 for i in range(width)], dtype=float)
-    sd[sd <= 1e-12] = 1.0
-    return mu, sd
+def feature_scaler(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation (1 where constant) of every feature."""
+    sums = block_sum(blocks, lambda x, y: np.concatenate([[len(x)], x.sum(axis=0)]))
+    if not len(sums):
+        raise ValueError("no training rows")
+    mean = sums[1:] / sums[0]
+    spread = np.sqrt(block_sum(blocks, lambda x, y: ((x - mean) ** 2).sum(axis=0)) / sums[0])
+    return mean, np.where(spread > 1e-12, spread, 1.0)
 
 
 def fit_minibatch_sgd(df: DataFrame, network: Network, steps: int, learning_rate: float,
-                      features: str = "x", label: str = "y", batch: str = "batch",
-                      n_batches: int = 1, loss: str = "cross_entropy", record_every: int = 100,
-                      batches_per_fetch: int = 10,
-                      max_cached_rows: int = 100_000) -> tuple[Network, History]:
-    """Plain gradient descent, step s on batch s mod n_batches, mean loss per batch.
-
-    The rows of ``batches_per_fetch`` consecutive batches are fetched per job
-    and ordered by ``key`` so the run is repeatable. Fetched batches are kept
-    for later cycles while they hold at most ``max_cached_rows`` rows; beyond
-    that, earlier batches are dropped and fetched again when due.
-    """
-    theta = network.flat()
-    current = network
+                      n_batches: int, key: str = "key", features: str = "x", label: str = "y",
+                      batch: str = "batch", loss: str = "cross_entropy", record_every: int = 100,
+                      batches_per_turn: int = BATCHES_PER_TURN) -> tuple[Network, History]:
+    """Plain gradient descent: step s takes the batch s mod n_batches and its mean
+    loss. A batch without rows makes no step.
+
+    The batches that the steps need are written once, the batches of a turn in a
+    folder of their own. The history holds the loss of the first step and of
+    every record_every-th, or of the last one before it that had rows."""
+    spark = df.sparkSession
+    ship_package(spark)
+    path = unique_work_path(spark, "batches")
+    blocks = _joined(df.where(F.col(batch) < steps), F.col(batch).cast("int"), key, features, label)
+    turn = F.floor(F.col("block") / batches_per_turn).cast("int")
+    blocks.withColumn("turn", turn).repartition("turn").write.partitionBy("turn").parquet(path)
+    stored = spark.read.schema("block int, x array<double>, y array<double>, turn int").parquet(path)
+    theta, losses = network.flat(), {}
+    rounds = max(1, batches_per_turn // n_batches)  # few batches are gone through several times in a turn
+    for first in range(0, steps, rounds * n_batches):
+        for turn in range(-(-min(n_batches, steps - first) // batches_per_turn)):
+
+            def descend(batches: Iterator[pa.RecordBatch], theta: np.ndarray = theta,
+                        first: int = first) -> Iterator[pa.RecordBatch]:
+                held, taken, losses = [*_matrices(batches)], [], []
+                for cycle in range(first, min(steps, first + rounds * n_batches), n_batches):
+                    for block, x, y in held:
+                        if cycle + block < steps:
+                            found = _loss_and_gradient(network.with_flat(theta), x, y, loss) / len(y)
+                            theta = theta - learning_rate * found[1:]
+                            taken.append(cycle + block + 1)
+                            losses.append(found[0])
+                yield pa.record_batch([pa.array([theta.tobytes()]), pa.array([taken], pa.list_(pa.int32())),
+                                       pa.array([losses], pa.list_(pa.float64()))], ["theta", "steps", "losses"])
+
+            for done in (stored.where(F.col("turn") == turn).coalesce(1).sortWithinPartitions("block")
+                         .mapInArrow(descend, "theta binary, steps array<int>, losses array<double>").collect()):
+                theta = np.frombuffer(done["theta"])
+                losses.update(zip(done["steps"], done["losses"]))
     history = History()
-    cached: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    empty: set[int] = set()
-    order = ["key"] if "key" in df.columns else [features]
-    for s in range(steps):
-        b = s % n_batches
-        if b in empty:
-            continue
-        if b not in cached:
-            group = [g for g in range(b, min(b + batches_per_fetch, n_batches))
-                     if g not in cached and g not in empty]
-            rows = (df.where(F.col(batch).isin(group)).select(batch, features, label, *order)
-                      .orderBy(batch, *order).collect())
-            by_batch: dict[int, list] = {g: [] for g in group}
-            for r in rows:
-                by_batch[r[batch]].append(r)
-            fetched = {g: (np.array([r[features] for r in rs], dtype=float), np.array([r[label] for r in rs]))
-                       for g, rs in by_batch.items() if rs}
-            empty.update(g for g, rs in by_batch.items() if not rs)
-            if sum(len(v[1]) for v in cached.values()) + sum(len(v[1]) for v in fetched.values()) > max_cached_rows:
-                cached.clear()
-            cached.update(fetched)
-            if b not in cached:
-                continue
-        x, y = cached[b]
-        if loss == "cross_entropy":
-            total, grad = current.cross_entropy_grad(x, y.astype(int))
-        else:
-            total, grad = current.log_loss_grad(x, y.astype(float))
-        if (s + 1) % record_every == 0 or s == 0:
-            history.add(s + 1, total / len(y))
-        theta = theta - learning_rate * grad / len(y)
-        current = current.with_flat(theta)
-    return current, history
+    for step in sorted({1, *range(record_every, steps + 1, record_every)}):
+        taken = [s for s in range(max(1, step - n_batches + 1), step + 1) if s in losses]
+        if taken:
+            history.add(step, losses[taken[-1]])
+    return network.with_flat(theta), history

@@ -179,8 +179,8 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- retention network -----------------------------------------------------
 
-def _laid(vectors: DataFrame, label: str) -> DataFrame:
-    return train.layout_for_training(vectors, "user_id", "features", label)
+def _blocks(vectors: DataFrame, label: str) -> train.Blocks:
+    return train.training_blocks(vectors, "user_id", "features", label)
 
 
 def fit_retention(spark: SparkSession, dataset: DataFrame, model_dir: str, steps: int = 100,
@@ -191,11 +191,11 @@ def fit_retention(spark: SparkSession, dataset: DataFrame, model_dir: str, steps
     metrics, and return the test part's predictions."""
     vectors = _once(vectors_of(dataset))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
-    laid = _laid(train_part, "survival")
-    shift, scale = train.feature_scaler(laid, "x", len(FEATURE_NAMES))
+    blocks = _blocks(train_part, "survival")
+    shift, scale = train.feature_scaler(blocks)
     net = random_network([len(FEATURE_NAMES), *HIDDEN, 1], seed, init="glorot")
     net.shift, net.scale = shift, scale
-    net, history = train.fit_adam(laid, net, steps, learning_rate)
+    [(net, history)] = train.fit_adam(blocks, [net], steps, learning_rate)
     store.save_model(spark, net, model_dir, {"model_name": "retention_mlp",
                                              "features": list(FEATURE_NAMES), "seed": seed})
     store.save_table(history.to_df(spark), model_dir, "history")
@@ -261,12 +261,12 @@ def retention_rescore(spark: SparkSession, root: str, model_dir: str | None = No
     _check_features(net)
     vectors = _once(vectors_of(retention_table(spark, root, day, day)))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
-    laid = _laid(train_part, "survival")
-    saved_loss = train.mean_loss(laid, net)
-    net, history = train.fit_adam(laid, net, steps, 0.01)
+    blocks = _blocks(train_part, "survival")
+    [saved_loss] = train.mean_loss(blocks, [net])
+    [(net, history)] = train.fit_adam(blocks, [net], steps, 0.01)
     run_dir = f"{model_dir.rstrip('/')}_rescore"
     store.save_table(history.to_df(spark), run_dir, "history")
-    store.save_table(spark.createDataFrame([(float(saved_loss),)], "saved_model_loss double"),
+    store.save_table(spark.createDataFrame([(saved_loss,)], "saved_model_loss double"),
                      run_dir, "start")
     predictions = _predict(test_part, net, "survival")
     _save_metrics(predictions, "survival", run_dir)
@@ -294,14 +294,34 @@ def dense_adam_train(spark: SparkSession, root: str, steps: int = 100, seed: int
     Returns every parameter after the last step."""
     vectors = _once(vectors_of(retention_table(spark, root)))
     train_part, _ = prepare.train_test_split(vectors, "user_id", seed, TEST_SHARE)
-    laid = _laid(train_part, "survival")
+    blocks = _blocks(train_part, "survival")
     net = random_network([len(FEATURE_NAMES), *HIDDEN, 1], seed, init="normal")
-    net, history = train.fit_adam(laid, net, steps, learning_rate)
+    [(net, history)] = train.fit_adam(blocks, [net], steps, learning_rate)
     out_dir = default_model_dir(spark, root, "dense_adam")
     store.save_table(history.to_df(spark), out_dir, "history")
     return spark.createDataFrame(net.to_rows(), store.PARAM_SCHEMA)
 
 
+WEIGHT_STARTS = (1.0, 0.1)
+
+
+def weight_start_comparison(spark: SparkSession, root: str, steps: int = 100, seed: int = SEED,
+                            learning_rate: float = 0.01, starts: tuple[float, ...] = WEIGHT_STARTS) -> DataFrame:
+    """Which random weight start lets the retention network learn better: loss
+    before and after dense_adam_train's recipe, and held-out accuracy, for each
+    standard deviation of the start. All networks learn in the same passes."""
+    vectors = _once(vectors_of(retention_table(spark, root)))
+    train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, TEST_SHARE)
+    blocks = _blocks(train_part, "survival")
+    nets = [random_network([len(FEATURE_NAMES), *HIDDEN, 1], seed, init="normal", spread=start)
+            for start in starts]
+    fitted, histories = zip(*train.fit_adam(blocks, nets, steps, learning_rate))
+    rows = zip(starts, [history.losses[0] for history in histories], train.mean_loss(blocks, fitted),
+               train.accuracies(_blocks(test_part, "survival"), fitted))
+    return spark.createDataFrame([*rows], "start_sd double, start_loss double, final_loss double, "
+                                          "test_accuracy double")
+
+
 # ---- purchase network ------------------------------------------------------
 
 PURCHASE_L2 = 1e-3
@@ -326,11 +346,11 @@ def purchase_train(spark: SparkSession, root: str, model_dir: str | None = None,
     names = [code_column_name(c) for c in vocabulary]
     vectors = _once(vectors_of(wide, names, "buy"))
     train_part, test_part = prepare.train_test_split(vectors, "user_id", seed, test_share)
-    laid = _laid(train_part, "buy")
-    shift, scale = train.feature_scaler(laid, "x", len(names))
+    blocks = _blocks(train_part, "buy")
+    shift, scale = train.feature_scaler(blocks)
     net = random_network([len(names), *HIDDEN, 1], seed, init="glorot")
     net.shift, net.scale = shift, scale
-    net, history = train.fit_adam(laid, net, steps, 0.01, l2=l2)
+    [(net, history)] = train.fit_adam(blocks, [net], steps, 0.01, l2=l2)
     store.save_model(spark, net, model_dir, {"model_name": "purchase_mlp",
                                              "vocabulary": vocabulary, "seed": seed})
     store.save_table(history.to_df(spark), model_dir, "history")
@@ -423,12 +443,10 @@ def softmax_minibatch_train(spark: SparkSession, root: str, steps: int = 1000,
         data.select(F.col("vec_id").alias("key"),
                     F.transform("embedding", lambda x: x.cast("double")).alias("x"),
                     F.col("label").alias("y")),
-        "key", n, batch_size, seed).repartition("batch").checkpoint(eager=True)
+        "key", n, batch_size, seed)
     net = random_network([EMBEDDING_DIM, N_CLASSES], seed, init="zeros",
                          hidden="linear", output="softmax")
-    net, history = train.fit_minibatch_sgd(prepared, net, steps, learning_rate,
-                                           n_batches=n_batches, loss="cross_entropy",
-                                           record_every=100)
+    net, history = train.fit_minibatch_sgd(prepared, net, steps, learning_rate, n_batches)
     store.save_table(history.to_df(spark), default_model_dir(spark, root, "softmax_sgd"), "history")
     rows = [(kind, i, j, v) for (_, kind, i, j, v) in net.to_rows()]
     return spark.createDataFrame(rows, "kind string, i int, j int, value double")

@@ -50,15 +50,19 @@ def _planted(spark, n=600, seed=3):
 
 def test_planted_signal_is_learned_and_partitioning_does_not_matter(spark):
     df = _planted(spark)
-    laid = train.layout_for_training(df, "user_id", "features", "label")
-    mu, sd = train.feature_scaler(laid, "x", 4)
     net = random_network([4, 8, 1], 42, init="glorot")
-    net.shift, net.scale = mu, sd
-    fitted, history = train.fit_adam(laid, net, 150, 0.05)
+    blocks = train.training_blocks(df, "user_id", "features", "label")
+    net.shift, net.scale = train.feature_scaler(blocks)
+    [(fitted, history)] = train.fit_adam(blocks, [net], 150, 0.05)
     assert history.losses[-1] < 0.5 * history.losses[0]
-    again, _ = train.fit_adam(train.layout_for_training(df.repartition(7), "user_id", "features", "label"),
-                              net, 150, 0.05)
+    [(again, _)] = train.fit_adam(train.training_blocks(df.repartition(7), "user_id", "features", "label"),
+                                  [net], 150, 0.05)
     assert np.array_equal(fitted.flat(), again.flat())
+    split = [train.training_blocks(rows, "user_id", "features", "label", rows_per_block=250)
+             for rows in (df, df.repartition(7))]
+    split[1].rows = split[1].rows.repartition(2)
+    ends = [train.fit_adam(blocks, [net], 15, 0.05)[0][0].flat() for blocks in split]
+    assert split[0].count == 3 and np.array_equal(*ends)
     scored = score.score_network(df, fitted, "features", ["user_id", "label"], "user_id string, label int")
     acc = metrics.accuracy(scored.withColumn("p", score.threshold("probability")), "p", "label").first()
     assert acc["accuracy"] > 0.9
@@ -66,10 +70,10 @@ def test_planted_signal_is_learned_and_partitioning_does_not_matter(spark):
 
 def test_saved_model_round_trip_and_folded_export(spark):
     df = _planted(spark, 200)
-    laid = train.layout_for_training(df, "user_id", "features", "label")
+    blocks = train.training_blocks(df, "user_id", "features", "label")
     net = random_network([4, 5, 1], 9, init="glorot")
-    net.shift, net.scale = train.feature_scaler(laid, "x", 4)
-    net, _ = train.fit_adam(laid, net, 20, 0.05)
+    net.shift, net.scale = train.feature_scaler(blocks)
+    [(net, _)] = train.fit_adam(blocks, [net], 20, 0.05)
     path = tempfile.mkdtemp(prefix="model-") + "/m"
     store.save_model(spark, net, path, {"features": ["a", "b", "c", "d"]})
     loaded = store.load_model(spark, path)
@@ -78,7 +82,81 @@ def test_saved_model_round_trip_and_folded_export(spark):
     exported = network_from_rows(net.to_rows())
     assert np.max(np.abs(exported.predict(x) - net.predict(x))) < 1e-9
     # a warm start begins at the saved model's loss
-    assert math.isclose(train.mean_loss(laid, loaded), train.fit_adam(laid, loaded, 1)[1].losses[0])
+    [(_, history)] = train.fit_adam(blocks, [loaded], 1)
+    assert math.isclose(train.mean_loss(blocks, [loaded])[0], history.losses[0])
+
+
+def test_blocks_add_up_in_a_tree(spark):
+    df = _planted(spark, 300)
+    x = np.array([r["features"] for r in df.collect()])
+    blocks = train.training_blocks(df, "user_id", "features", "label", rows_per_block=10)
+    sums = [train.block_sum(blocks, lambda x, y: np.array([len(y), *x.sum(axis=0)]), fan_in=fan) for fan in (3, 64)]
+    assert blocks.count == 30 and np.allclose(sums, [300, *x.sum(axis=0)])
+    mean, spread = train.feature_scaler(blocks)
+    assert np.allclose(mean, x.mean(axis=0)) and np.allclose(spread, x.std(axis=0))
+    empty = train.training_blocks(df.limit(0), "user_id", "features", "label")
+    assert train.accuracies(empty, [random_network([4, 1], 1)]) == [None]
+    with pytest.raises(ValueError):
+        train.fit_adam(empty, [random_network([4, 1], 1)], 1)
+
+
+def test_networks_that_learn_together_learn_as_alone(spark):
+    blocks = train.training_blocks(_planted(spark, 200), "user_id", "features", "label", rows_per_block=90)
+    nets = [random_network([4, 6, 1], 5, spread=spread) for spread in (1.0, 0.1)]
+    assert np.allclose(nets[0].flat() * 0.1, nets[1].flat())
+    together = train.fit_adam(blocks, nets, 10, l2=0.01)
+    for net, (fitted, history) in zip(nets, together):
+        [(alone, own)] = train.fit_adam(blocks, [net], 10, l2=0.01)
+        assert np.array_equal(fitted.flat(), alone.flat()) and history.losses == own.losses
+
+
+@pytest.mark.parametrize("per_turn", [3, 50])
+def test_minibatch_descent_equals_a_plain_loop(spark, per_turn):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(90, 3)), rng.integers(0, 4, 90)
+    batch = [5 if i % 8 == 2 else i % 8 for i in range(90)]  # batch 2 stays empty
+    df = spark.createDataFrame([(f"{i:03}", x[i].tolist(), int(y[i]), batch[i]) for i in range(90)],
+                               "key string, x array<double>, y int, batch int")
+    net = random_network([3, 4], 1, init="zeros", hidden="linear", output="softmax")
+    fitted, history = train.fit_minibatch_sgd(df.repartition(5), net, 21, 0.5, n_batches=8, record_every=10,
+                                              batches_per_turn=per_turn)
+    theta, losses = net.flat(), {}
+    for step in range(21):
+        rows = [i for i in range(90) if batch[i] == step % 8]
+        if rows:
+            loss, gradient = net.with_flat(theta).cross_entropy_grad(x[rows], y[rows])
+            theta = theta - 0.5 * gradient / len(rows)
+            losses[step + 1] = loss / len(rows)
+    assert np.allclose(fitted.flat(), theta)
+    assert history.steps == [1, 10, 20] and np.allclose(history.losses, [losses[1], losses[10], losses[20]])
+
+
+def test_scores_of_unusable_vectors_are_null(spark):
+    vectors = [[1.0, 2.0], None, [1.0], [1.0, None], [float("nan"), 1.0], [0.5, -1.0], [1.0, 2.0, 3.0]]
+    df = spark.createDataFrame([*enumerate(vectors)], "id int, v array<double>").coalesce(1)
+    for output, width in (("sigmoid", 1), ("softmax", 3)):
+        net = random_network([2, width], 3, output=output)
+        scored = score.score_network(df, net, "v", ["id"], "id int", out="p")
+        found = {r["id"]: r["p"] for r in scored.collect()}
+        for i, vector in enumerate(vectors):
+            if i in (0, 5):
+                assert np.allclose(found[i], net.predict(np.array([vector]))[0])
+            else:
+                assert found[i] is None
+
+
+def test_weight_starts_are_compared_on_the_recipes_own_loss(spark, sf0001):
+    rows = {r["start_sd"]: r for r in modeling.weight_start_comparison(spark, sf0001).collect()}
+    assert set(rows) == {1.0, 0.1}
+    for row in rows.values():
+        assert 0 <= row["final_loss"] <= row["start_loss"] + 0.01
+        assert row["test_accuracy"] is None or 0 <= row["test_accuracy"] <= 1
+    net = network_from_rows([tuple(r) for r in modeling.dense_adam_train(spark, sf0001).collect()])
+    train_part, _ = prepare.train_test_split(
+        modeling.vectors_of(modeling.retention_table(spark, sf0001)), "user_id", 42, 0.3)
+    data = train_part.collect()
+    loss, _ = net.log_loss_grad(np.array([r["features"] for r in data]), np.array([r["survival"] for r in data]))
+    assert math.isclose(rows[1.0]["final_loss"], loss / len(data), rel_tol=1e-9)
 
 
 def test_retention_train_job_meets_majority_bar(spark, sf001):
