@@ -1,20 +1,26 @@
 """Event-log operators: cleaning, extracts, registrations, counts, sequences.
 
 All take the raw log (the ``game_log`` layout) or the behavior stream it
-derives, and return lazy DataFrames; nothing is collected.
+derives, and return DataFrames; nothing is collected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlab.functions.catalog import REGISTER, SYSTEM_LOG_ID, Extract
 from cohortlab.functions.columns import event_code, hour_of, is_code, user_key
 from cohortlab.operators.small import distinct_codes
+from cohortlab.session import shared_dir, ship_package
 from cohortlab.sources.dates import as_date
 
 
@@ -149,26 +155,45 @@ def daily_active_users_approx(events: DataFrame, rsd: float = 0.005) -> DataFram
                   .agg(F.approx_count_distinct("user_id", rsd).alias("active_users")))
 
 
-def event_sequence(events: DataFrame, chunk: str = "hour") -> DataFrame:
+def event_sequence(events: DataFrame) -> DataFrame:
     """Number each account's events from 1 in time order (ties by code).
 
-    A busy account would put all its events in one window partition, so each
-    account's timeline is cut into time chunks: events are numbered within
-    (user, chunk), and each chunk is offset by the event counts of the
-    account's earlier chunks. The per-chunk counts are small, and the big side
-    is shuffled once, by (user, chunk).
-    """
-    pattern = {"hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd"}[chunk]
-    chunked = events.withColumn("chunk", F.date_format("ts", pattern))
-    counts = chunked.groupBy("user_id", "chunk").agg(F.count(F.lit(1)).alias("chunk_n"))
-    earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select("user_id", "chunk",
-                            F.coalesce(F.sum("chunk_n").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("user_id", "chunk").orderBy("ts", "code")
-    return (chunked.join(offsets, ["user_id", "chunk"])
-                   .select("user_id", "ts", "code",
-                           (F.col("offset") + F.row_number().over(within)).cast("long").alias("seq")))
+    The events are sorted into ranges by account, time and code, so a busy
+    account lies in several tasks, and even one second of it can. Each task
+    numbers its part of every account. Only accounts that began in an earlier
+    range go on from a total, at most one for each range. The sorted events are
+    checkpointed, as the ranges must not change in between."""
+    spark = events.sparkSession
+    ship_package(spark)
+    shared_dir(spark)
+    order = ["user_id", "ts", "code", "_row"]  # the row number parts equal events
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, last, count = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            users = batch.column("user_id")
+            starts = np.flatnonzero(pc.not_equal(users[1:], users[:-1]).to_numpy(zero_copy_only=False)) + 1
+            starts = np.concatenate([[0], starts])
+            sizes = np.diff(starts, append=len(users))
+            nth = np.arange(len(users)) - np.repeat(starts, sizes) + 1
+            if users[0].as_py() == last:
+                nth[:sizes[0]] += count
+            last, count = users[-1].as_py(), int(nth[-1])
+            yield pa.record_batch([*batch.columns, pa.array(nth), pa.array(np.full(len(users), task))],
+                                  ["user_id", "ts", "code", "nth", "range"])
+
+    rows = events.select("user_id", "ts", "code").withColumn("_row", F.monotonically_increasing_id())
+    schema = StructType([*rows.schema.fields[:3], *StructType.fromDDL("nth long, range long").fields])
+    laid = (rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_row")
+                .mapInArrow(number, schema).checkpoint(eager=True))
+    earlier = Window.partitionBy("user_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (laid.groupBy("user_id", "range").agg(F.max("nth").alias("n"))
+                   .select("user_id", "range", F.sum("n").over(earlier).alias("before"))
+                   .where("before IS NOT NULL"))
+    return laid.join(F.broadcast(carried), ["user_id", "range"], "left").select(
+        "user_id", "ts", "code", (F.col("nth") + F.coalesce("before", F.lit(0))).alias("seq"))
 
 
 def cohort_day_retention(events: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:

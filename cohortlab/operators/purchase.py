@@ -29,8 +29,8 @@ EARLY_DAYS = 3
 def cohort_events(events: DataFrame, regs: DataFrame) -> DataFrame:
     """Behavior events of registered accounts with reg_ts and calendar age.
 
-    Many events meet one registration row per account; busy accounts are
-    salted so their events spread over many tasks.
+    Many events meet one registration row per account; the events of busy
+    accounts are dealt over several tasks.
     """
     return (join_many_to_one(events, regs.select("user_id", "reg_ts", "reg_date"), "user_id")
                   .select("user_id", "ts", "code", "reg_ts",
@@ -180,9 +180,7 @@ def wide_counts(counts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 class PurchaseFrames:
     """The building blocks of the purchase jobs for one raw log.
 
-    All frames are lazy; the ones built on the salted cohort join (which
-    first looks for hot accounts with a small job) are made on first use, so
-    jobs that need only registrations and purchases never pay for it.
+    All frames are lazy and made on first use.
     """
 
     def __init__(self, log: DataFrame, days: int = EARLY_DAYS):
@@ -219,8 +217,7 @@ def labeled_stream(events: DataFrame, status: DataFrame, days: int = EARLY_DAYS)
     """Cohort events with ``buy``: 1 for an early buyer's events strictly
     before its first purchase, 0 for a non-buyer's events of age at most
     ``days``; other events are dropped. One join of the events with the
-    per-account status table (many events to one status row, busy accounts
-    salted) gives both groups, their ages and the label."""
+    per-account status table gives both groups, their ages and the label."""
     joined = join_many_to_one(events, status, "user_id").withColumn(
         "age_days", F.datediff("event_date", "reg_date"))
     buy = (F.when(F.col("first_early_ts").isNotNull() & (F.col("ts") < F.col("first_early_ts")), F.lit(1))

@@ -41,6 +41,22 @@ def test_event_sequence_matches_single_window(spark):
     assert all(r["lo"] == 1 and r["hi"] == r["n"] == r["d"] for r in per_user)
 
 
+def test_one_second_of_an_account_may_span_ranges(spark):
+    when = dt.datetime(2017, 3, 1)
+    rows = [("busy", when, "3-2")] * 900 + [("busy", when, "10-100"), ("a", when, "3-2"), ("z", when, "3-2")]
+    events = spark.createDataFrame(rows, "user_id string, ts timestamp_ntz, code string").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ev.event_sequence(events)
+        found = sorted(map(tuple, got.collect()))
+        assert got.groupBy(F.spark_partition_id()).count().count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == sorted([("a", when, "3-2", 1), ("z", when, "3-2", 1), ("busy", when, "10-100", 1)]
+                           + [("busy", when, "3-2", i) for i in range(2, 902)])
+    assert ev.event_sequence(events.limit(0)).count() == 0
+
+
 def test_heavy_hitters_exact_and_complete(spark):
     events = _skewed_events(spark, seed=11)
     exact = {r["user_id"]: r["n"] for r in events.groupBy("user_id").count().withColumnRenamed(
@@ -114,22 +130,21 @@ def test_one_hot_nulls_outside_range(spark):
 
 
 def test_many_to_one_join_splits_hot_keys(spark):
-    from cohortlab.operators.small import hot_keys, join_many_to_one
+    from cohortlab.operators.small import join_many_to_one
     events = _skewed_events(spark, seed=5).withColumn(
         "user_id", F.when(F.col("code") == "1-2", None).otherwise(F.col("user_id")))
     small = events.select("user_id").where("user_id is not null").distinct().withColumn("tag", F.length("user_id"))
-    assert "busy" in hot_keys(events, "user_id")
-    for how in ["inner", "left", "left_anti"]:
-        got = join_many_to_one(events, small, "user_id", how)
+    for how, most in [("inner", 10), ("left", 1), ("left_anti", 50), ("left", 10**6)]:
+        got = join_many_to_one(events, small, "user_id", how, rows_per_part=most)
         want = events.join(small, "user_id", how)
         assert (sorted(map(tuple, got.select(*want.columns).collect()), key=repr)
                 == sorted(map(tuple, want.collect()), key=repr))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        salted = join_many_to_one(events.repartition(4), small, "user_id", salts=6)
+        salted = join_many_to_one(events.repartition(4), small, "user_id", rows_per_part=20)
         plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin [user_id" in plan and "_salt" in plan
+        assert "SortMergeJoin [user_id" in plan and "_part" in plan
         salts = salted.where("user_id = 'busy'").groupBy(F.spark_partition_id()).count().collect()
         assert len(salts) > 1
     finally:
