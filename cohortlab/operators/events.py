@@ -111,15 +111,19 @@ def clean_counts_by_folder_day(log: DataFrame) -> DataFrame:
                     F.count(F.when(rejected, 1)).alias("rejected")))
 
 
-def hourly_event_counts(log: DataFrame) -> DataFrame:
-    """Rows and distinct accounts per event hour and code, by event time."""
+def hourly_user_counts(log: DataFrame) -> DataFrame:
+    """Rows per event hour, code and account, by event time."""
     rows = log.where(F.col("now_2").isNotNull() & F.col("logid").isNotNull()
                      & F.col("logdetailid").isNotNull())
-    return (rows.select(hour_of("now_2").alias("hour"),
-                        event_code().alias("code"), user_key().alias("user_id"))
-                .groupBy("hour", "code")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.countDistinct("user_id").alias("users")))
+    return (rows.groupBy(hour_of("now_2").alias("hour"), event_code().alias("code"),
+                         user_key().alias("user_id"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+
+def hourly_event_counts(log: DataFrame) -> DataFrame:
+    """Rows and distinct accounts per event hour and code, by event time."""
+    return hourly_user_counts(log).groupBy("hour", "code").agg(
+        F.sum("n").alias("n"), F.count("user_id").alias("users"))
 
 
 def user_code_counts(events: DataFrame) -> DataFrame:

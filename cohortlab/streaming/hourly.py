@@ -1,31 +1,28 @@
 """Continuously maintained tables over hourly log folders as they arrive.
 
-Each job reads the folder tree as a file stream (new files are picked up as
-folders land), aggregates with Structured Streaming state (kept in the
-query's checkpoint, so a restarted query resumes from its last committed
-batch), and writes each micro-batch's updated rows to a change table, one
-folder per batch id. A replayed batch overwrites its own folder, so a
-restart never doubles rows. The current table is the latest row per key.
-
-No watermark is set: rows arriving any time after their event still update
-their own hour or day. State therefore grows with the number of keys; on a
-cluster the RocksDB state store keeps it on local disk, and ``late_limit``
-bounds it when the business accepts dropping rows later than that.
+Each job reads the folder tree as a file stream. A micro-batch is summed up by
+event day, and its sums are written to a folder of their own for that day and
+batch. Then the days that it touched, and no others, are computed anew from the
+sums of all batches and replaced in the result. Nothing is kept in streaming
+state, so rows may arrive however late. Progress is kept in the query's
+checkpoint; a batch that runs again after a stop replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.catalog import REGISTER, SYSTEM_LOG_ID
-from cohortlab.functions.columns import event_code, hour_of, is_code, user_key
+from cohortlab.functions.catalog import FEATURE_NAMES
 from cohortlab.functions.schemas import GAME_LOG_SCHEMA
-from cohortlab.operators.features import aggregate_features, feature_rows
+from cohortlab.operators import events as ev
+from cohortlab.operators.features import user_day_features
 from cohortlab.sources import fs
+from cohortlab.sources.sinks import write_partitioned
+
+DAY = "event_date"
 
 
 def log_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -37,164 +34,72 @@ def log_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 100)
                  .parquet(root))
 
 
-@dataclass(frozen=True)
-class StreamTable:
-    """An aggregate kept current by a stream: keys and value columns."""
-
-    keys: tuple[str, ...]
-    values: tuple[str, ...]
-
-
-def _with_late_limit(df: DataFrame, time_col: str, late_limit: str | None) -> DataFrame:
-    return df.withWatermark(time_col, late_limit) if late_limit else df
-
-
-def user_day_features_updates(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
-    rows = _with_late_limit(feature_rows(stream), "now_2", late_limit)
-    return aggregate_features(rows)
-
-
-def hourly_event_counts_updates(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
-    rows = stream.where(F.col("now_2").isNotNull() & F.col("logid").isNotNull()
-                        & F.col("logdetailid").isNotNull())
-    rows = _with_late_limit(rows, "now_2", late_limit)
-    return (rows.groupBy(hour_of("now_2").alias("hour"), event_code().alias("code"),
-                         user_key().alias("user_id"))
-                .agg(F.count(F.lit(1)).alias("n")))
-
+def maintain_days(spark: SparkSession, source_root: str, state_dir: str, max_files_per_trigger: int,
+                  sum_up: Callable[[DataFrame], DataFrame],
+                  merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring a table of event days up to date with all files that have arrived.
 
-def registration_updates(stream: DataFrame) -> DataFrame:
-    rows = stream.where(is_code(REGISTER) & F.col("channeluserid").isNotNull()
-                        & F.col("now_2").isNotNull())
-    return (rows.groupBy(user_key().alias("user_id"))
-                .agg(F.min("now_2").alias("reg_ts"), F.count(F.lit(1)).alias("n_registrations")))
-
-
-def active_user_updates(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
-    rows = stream.where(F.col("channeluserid").isNotNull() & F.col("now_2").isNotNull()
-                        & F.col("logid").isNotNull() & (F.col("logid") != SYSTEM_LOG_ID))
-    rows = _with_late_limit(rows, "now_2", late_limit)
-    return (rows.groupBy(F.to_date("now_2").alias("event_date"), user_key().alias("user_id"))
-                .agg(F.count(F.lit(1)).alias("n")))
-
-
-def _write_changes(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
-    return write
-
-
-def run_to_end(updates: DataFrame, table: str, checkpoint: str, name: str | None = None) -> None:
-    """Process every file available now, in micro-batches, then stop.
-
-    Progress (source offsets and aggregation state) is kept in
-    ``checkpoint``; running again with the same checkpoint continues with
-    files that arrived since."""
-    writer = (updates.writeStream.outputMode("update")
-                     .option("checkpointLocation", checkpoint)
-                     .foreachBatch(_write_changes(table))
-                     .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _batch_ids(spark: SparkSession, table: str) -> list[int]:
-    return sorted(int(name.split("=", 1)[1]) for name, is_dir in fs.list_children(spark, table)
-                  if is_dir and name.startswith("batch_id="))
-
-
-def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    marks = [int(name.split("=", 1)[1]) for name, is_dir in
-             fs.list_children(spark, f"{table.rstrip('/')}_snapshots")
-             if is_dir and name.startswith("upto=")
-             and fs.exists(spark, f"{table.rstrip('/')}_snapshots/{name}/_SUCCESS")]
-    return max(marks) if marks else None
-
-
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str],
-                 values: Sequence[str]) -> DataFrame | None:
-    """The latest row per key of a change table (None before any batch).
-
-    When a snapshot exists, only the batches after it are read besides it,
-    so reads stay bounded however many batches have run."""
-    ids = _batch_ids(spark, table)
-    if not ids:
-        return None
-    upto = _latest_snapshot(spark, table)
-    base = table.rstrip("/")
-    changes = spark.read.parquet(base).where(F.col("batch_id") > F.lit(upto if upto is not None else -1))
-    if upto is not None:
-        snap = spark.read.parquet(f"{base}_snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
-        changes = snap.select(*keys, *values, "batch_id").unionByName(changes.select(*keys, *values, "batch_id"))
-    latest = (changes.groupBy(*keys)
-                     .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v")))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def snapshot_changes(spark: SparkSession, table: str, keys: Sequence[str],
-                     values: Sequence[str]) -> int | None:
-    """Write the current rows as a snapshot covering every batch so far, in a
-    sibling folder; later reads start from it. Returns the batch id covered."""
-    ids = _batch_ids(spark, table)
-    if not ids:
-        return None
-    current = current_rows(spark, table, keys, values)
-    current.write.mode("overwrite").parquet(f"{table.rstrip('/')}_snapshots/upto={ids[-1]}")
-    return ids[-1]
-
-
-def _paths(state_dir: str) -> tuple[str, str]:
+    ``sum_up`` turns log rows into sums and ``merge`` turns the sums of several
+    batches into result rows; both keep ``event_date``. Running again with the
+    same ``state_dir`` goes on with the files that arrived since. Without any
+    rows the table is empty."""
     base = state_dir.rstrip("/")
-    return f"{base}/changes", f"{base}/checkpoint"
+    sums, table = f"{base}/sums", f"{base}/days"
+    summed = sum_up(spark.createDataFrame([], GAME_LOG_SCHEMA))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned(sum_up(batch).withColumn("batch", F.lit(batch_id)), sums, [DAY, "batch"])
+        days = [name for name, _ in fs.list_children(spark, sums)
+                if fs.exists(spark, f"{sums}/{name}/batch={batch_id}")]
+        if days:
+            touched = spark.read.schema(summed.schema).option("basePath", sums).parquet(
+                *(f"{sums}/{name}" for name in days))
+            write_partitioned(merge(touched), table, [DAY])
+
+    query = (log_stream(spark, source_root, max_files_per_trigger).writeStream
+             .option("checkpointLocation", f"{base}/checkpoint")
+             .foreachBatch(update).trigger(availableNow=True).start())
+    query.awaitTermination()
+    result = merge(summed)
+    return spark.read.schema(result.schema).parquet(table) if fs.exists(spark, table) else result
 
 
 def maintain_user_day_features(spark: SparkSession, source_root: str, state_dir: str,
-                               max_files_per_trigger: int = 100,
-                               late_limit: str | None = None) -> DataFrame:
-    """Bring the per-account daily feature table up to date with the folders
-    that have arrived; returns the current table."""
-    from cohortlab.functions.catalog import FEATURE_NAMES
-    table, checkpoint = _paths(state_dir)
-    updates = user_day_features_updates(log_stream(spark, source_root, max_files_per_trigger),
-                                        late_limit)
-    run_to_end(updates, table, checkpoint)
-    return current_rows(spark, table, ["event_date", "user_id"], FEATURE_NAMES)
+                               max_files_per_trigger: int = 100) -> DataFrame:
+    """The per-account daily feature table."""
+    days = maintain_days(
+        spark, source_root, state_dir, max_files_per_trigger, user_day_features,
+        lambda sums: sums.groupBy(DAY, "user_id").agg(*[F.sum(name).alias(name) for name in FEATURE_NAMES]))
+    return days.select(DAY, "user_id", *FEATURE_NAMES)
 
 
 def maintain_hourly_event_counts(spark: SparkSession, source_root: str, state_dir: str,
-                                 max_files_per_trigger: int = 100,
-                                 late_limit: str | None = None) -> DataFrame:
-    """Bring rows and distinct accounts per event hour and code up to date."""
-    table, checkpoint = _paths(state_dir)
-    updates = hourly_event_counts_updates(log_stream(spark, source_root, max_files_per_trigger),
-                                          late_limit)
-    run_to_end(updates, table, checkpoint)
-    per_user = current_rows(spark, table, ["hour", "code", "user_id"], ["n"])
-    return (per_user.groupBy("hour", "code")
-                    .agg(F.sum("n").alias("n"), F.count("user_id").alias("users")))
+                                 max_files_per_trigger: int = 100) -> DataFrame:
+    """Rows and distinct accounts per event hour and code."""
+    days = maintain_days(
+        spark, source_root, state_dir, max_files_per_trigger,
+        lambda log: ev.hourly_user_counts(log).withColumn(DAY, F.to_date("hour")),
+        lambda sums: sums.groupBy(DAY, "hour", "code").agg(
+            F.sum("n").alias("n"), F.countDistinct("user_id").alias("users")))
+    return days.select("hour", "code", "n", "users")
 
 
 def maintain_registrations(spark: SparkSession, source_root: str, state_dir: str,
                            max_files_per_trigger: int = 100) -> DataFrame:
-    """Bring each account's earliest registration up to date; an earlier
-    registration arriving late replaces the one seen."""
-    table, checkpoint = _paths(state_dir)
-    updates = registration_updates(log_stream(spark, source_root, max_files_per_trigger))
-    run_to_end(updates, table, checkpoint)
-    regs = current_rows(spark, table, ["user_id"], ["reg_ts", "n_registrations"])
-    return regs.select("user_id", "reg_ts", F.to_date("reg_ts").alias("reg_date"), "n_registrations")
+    """Each account's earliest registration and how many it has."""
+    merge = [F.min("reg_ts").alias("reg_ts"), F.sum("n_registrations").alias("n_registrations")]
+    days = maintain_days(
+        spark, source_root, state_dir, max_files_per_trigger,
+        lambda log: ev.registrations(log).withColumnRenamed("reg_date", DAY),
+        lambda sums: sums.groupBy(DAY, "user_id").agg(*merge))
+    return days.groupBy("user_id").agg(*merge).select(
+        "user_id", "reg_ts", F.to_date("reg_ts").alias("reg_date"), "n_registrations")
 
 
 def maintain_daily_active_users(spark: SparkSession, source_root: str, state_dir: str,
-                                max_files_per_trigger: int = 100,
-                                late_limit: str | None = None) -> DataFrame:
-    """Bring distinct active accounts per day up to date."""
-    table, checkpoint = _paths(state_dir)
-    updates = active_user_updates(log_stream(spark, source_root, max_files_per_trigger), late_limit)
-    run_to_end(updates, table, checkpoint)
-    pairs = current_rows(spark, table, ["event_date", "user_id"], ["n"])
-    return pairs.groupBy("event_date").agg(F.count(F.lit(1)).alias("active_users"))
+                                max_files_per_trigger: int = 100) -> DataFrame:
+    """Distinct active accounts per day."""
+    return maintain_days(
+        spark, source_root, state_dir, max_files_per_trigger,
+        lambda log: ev.behavior_events(log).select(DAY, "user_id").distinct(),
+        ev.daily_active_users).select(DAY, "active_users")

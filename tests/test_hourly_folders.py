@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlab.functions.schemas import LOG_CONTENT_COLUMNS
+from cohortlab.functions.schemas import GAME_LOG_SCHEMA, LOG_CONTENT_COLUMNS
 from cohortlab.operators import events as ev
 from cohortlab.operators import features as feat
 from cohortlab.sources import hourly
@@ -173,12 +173,24 @@ def test_streams_restart_and_match_batch(spark):
     assert _sorted(again) == _sorted(feats)
 
 
-def test_snapshot_keeps_current_rows(spark):
-    from cohortlab.functions.catalog import FEATURE_NAMES
-    root, _ = build_tree()
-    state = tempfile.mkdtemp(prefix="stream-snap-")
-    before = _sorted(streams.maintain_user_day_features(spark, root, state, 12))
-    table = state + "/changes"
-    keys = ["event_date", "user_id"]
-    assert streams.snapshot_changes(spark, table, keys, FEATURE_NAMES) is not None
-    assert _sorted(streams.current_rows(spark, table, keys, FEATURE_NAMES)) == before
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    root, rows = build_tree()
+    state = tempfile.mkdtemp(prefix="stream-replay-")
+    before = _sorted(streams.maintain_hourly_event_counts(spark, root, state, 12))
+    commits = f"{state}/checkpoint/commits"  # the query stopped before noting its last batch
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert _sorted(streams.maintain_hourly_event_counts(spark, root, state, 12)) == before
+
+
+def test_streams_without_files_are_empty_tables(spark):
+    source, state = tempfile.mkdtemp(prefix="stream-none-"), tempfile.mkdtemp(prefix="stream-none-")
+    for name, job, batch in [("f", streams.maintain_user_day_features, feat.user_day_features),
+                             ("h", streams.maintain_hourly_event_counts, ev.hourly_event_counts),
+                             ("r", streams.maintain_registrations, ev.registrations),
+                             ("d", streams.maintain_daily_active_users,
+                              lambda log: ev.daily_active_users(ev.behavior_events(log)))]:
+        found = job(spark, source, f"{state}/{name}")
+        assert found.count() == 0 and found.dtypes == batch(spark.createDataFrame([], GAME_LOG_SCHEMA)).dtypes
