@@ -4,7 +4,7 @@ training of the retention, purchase and softmax classifiers.
 Each ``(spark, root)`` function reads the warehouse tables and returns a
 DataFrame. Training jobs save their model (parameters, input definition,
 loss history and metrics) in a model folder; without an explicit folder, one
-under ``spark.checkpoint.dir`` keyed by the warehouse root is used, so later
+under ``spark.checkpoint.dir`` for the warehouse's present files is used, so later
 jobs find the model the training job saved, also in a new session.
 """
 
@@ -41,10 +41,18 @@ EMBEDDING_DIM = 64
 N_CLASSES = 10
 
 
+#: The tables that models are trained on.
+MODEL_INPUTS = ("game_log", "user_info", "embeddings")
+
+
 def default_model_dir(spark: SparkSession, root: str, name: str) -> str:
-    """Where a model lives by default. Spark adds a folder of each application's
-    own to the configured one; models stay outside it and outlive the session."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Where a model and its metrics lie by default: a folder for the input
+    tables as they are now. Once their files change, models are trained anew.
+
+    Spark adds a folder of each application's own to the configured one; models
+    stay outside it and outlive the session."""
+    marks = [mark for table in MODEL_INPUTS for mark in fs.file_marks(spark, f"{root.rstrip('/')}/{table}.parquet")]
+    tag = hashlib.sha1("\n".join([root.rstrip("/"), *marks]).encode()).hexdigest()[:12]
     base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
     return "/".join([base.rstrip("/"), "models", tag, name])
 

@@ -2,9 +2,11 @@
 warm starts, saved-model round trips and the job-level accuracy bars."""
 
 import math
+import shutil
 import tempfile
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,3 +242,17 @@ def test_purchase_train_job_meets_majority_bar(spark, sf001):
     assert accuracy >= majority - 0.02
     assert store.load_model(spark, model_dir).meta["vocabulary"] == sorted(
         store.load_model(spark, model_dir).meta["vocabulary"])
+
+
+def test_models_follow_their_input_tables(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    for name in ("game_log", "user_info", "embeddings"):
+        shutil.copy(f"{sf0001}/{name}.parquet", root)
+    trained = []
+    fit = modeling.fit_retention
+    monkeypatch.setattr(modeling, "fit_retention", lambda *args: trained.append(1) or fit(*args, steps=3))
+    first = modeling.training_loss_history(spark, root).collect()
+    assert modeling.training_loss_history(spark, root).collect() == first and len(trained) == 1
+    users = pq.read_table(f"{root}/user_info.parquet")
+    pq.write_table(users.slice(len(users) // 3), f"{root}/user_info.parquet")
+    assert modeling.training_loss_history(spark, root).collect() != first and len(trained) == 2
