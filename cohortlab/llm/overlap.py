@@ -18,6 +18,9 @@ WINDOW = 13
 GRAM = 5
 #: Benchmark windows joined by broadcast at a time; more are taken in turns.
 BLOCK_WINDOWS = 500_000
+#: Documents are taken in parts of so many windows: what a hit carries along is
+#: then bounded, however long the text is.
+PART_WINDOWS = 500
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,10 +47,21 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _fingerprints() -> Column:
-    """The distinct smallest hashes of the windows of a text."""
+    """The smallest hash of every window, where it first occurs: structs of the
+    hash (print) and its place (at). Windows that share both give one."""
     others = ", ".join(f"get(gram_hashes, i + {j})" for j in range(1, WINDOW - GRAM + 1))
-    return F.expr(f"array_distinct(slice(transform(gram_hashes, (h, i) -> least(h, {others})), 1, "
-                  f"greatest(size(words) - {WINDOW - 1}, 0)))")
+    places = (f"transform(slice(gram_hashes, 1, greatest(size(words) - {WINDOW - 1}, 0)), (h, i) -> "
+              f"int(i + array_position(array(h, {others}), least(h, {others})) - 1))")
+    return F.expr(f"transform(array_distinct({places}), at -> named_struct('print', gram_hashes[at], 'at', at))")
+
+
+def _parts(rows: DataFrame, key: str) -> DataFrame:
+    """The words of texts in parts (first, words), first being the place of a part's
+    first word. Each window lies in the part where it starts."""
+    cut = rows.select(key, _words().alias("all")).where("size(all) > 0")
+    first = F.explode(F.expr(f"sequence(0, greatest(size(all) - {WINDOW}, 0), {PART_WINDOWS})"))
+    return cut.select(key, "all", first.alias("first")).select(
+        key, "first", F.slice("all", F.col("first") + 1, PART_WINDOWS + WINDOW - 1).alias("words"))
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -55,10 +69,10 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     hold it, its fingerprint and where in the window that starts. An item of
     fewer words than a window is one window, with a single word's hash as its
     fingerprint; one without words has none."""
-    cut = items.select("item_id", _fold(_words()).alias("all")).where("size(all) > 0").select(
-        "item_id", F.expr(f"transform(sequence(0, greatest(size(all) - {WINDOW}, 0)), "
-                          f"i -> slice(all, i + 1, {WINDOW}))").alias("windows"))
-    windows = (cut.select("item_id", F.explode("windows").alias("words"))
+    start = F.explode(F.expr(f"sequence(0, greatest(size(words) - {WINDOW}, 0))")).alias("start")
+    windows = (_parts(items, "item_id").select("item_id", _fold(F.col("words")).alias("words"))
+               .select("item_id", "words", start)
+               .select("item_id", F.slice("words", F.col("start") + 1, WINDOW).alias("words"))
                .groupBy("words").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
     short = F.size("words") < WINDOW
     hashes = F.when(short, F.col("word_hashes")).otherwise(F.col("gram_hashes"))
@@ -67,16 +81,16 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
                     (F.array_position(hashes, F.col("print")) - 1).cast("int").alias("offset")))
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, prints: Column, hashes: str) -> DataFrame:
-    """Where windows occur: one row per document and window that it holds."""
-    folded = "transform(slice(words, s + 1, size(window)), w -> translate(w, '{}', '{}'))".format(
-        _UPPER, _LOWER)
-    starts = (f"filter(transform(filter(sequence(0, size({hashes}) - 1), i -> {hashes}[i] = print), "
-              f"i -> i - offset), s -> s >= 0 AND {folded} = window)")
-    return (docs.select("doc_id", "words", hashes, F.explode(prints).alias("print"))
+def _occurrences(docs: DataFrame, windows: DataFrame, prints: Column) -> DataFrame:
+    """Where windows occur, from the fingerprints of the documents and their
+    places: each meeting tells the one place where the window can start."""
+    start = F.col("at") - F.col("offset")
+    same = "transform(slice(words, greatest(at - offset, 0) + 1, size(window)), w -> translate(w, '{}', '{}')) = window"
+    return (docs.select("doc_id", "first", "words", F.inline(prints))
             .join(F.broadcast(windows.drop("short")), "print")
-            .select("doc_id", "items", F.size("window").alias("length"), F.expr(starts).alias("starts"))
-            .where("size(starts) > 0"))
+            .where(start >= 0).where(same.format(_UPPER, _LOWER))
+            .withColumn("start", F.col("first") + start)
+            .select("doc_id", "items", F.struct("start", (F.col("start") + F.size("window")).alias("end")).alias("span")))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -87,27 +101,26 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     a doc_id are judged apart in n_words and together in the rest."""
     windows = benchmark_windows(items).persist()
     total, short = windows.agg(F.count("*"), F.count_if("short")).first()
-    hashed = _hashed(docs.select("doc_id", _words().alias("words")))
+    hashed = _hashed(_parts(docs, "doc_id"))
     blocks = -(-total // BLOCK_WINDOWS)
     found = None
     for block in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        joins = [_occurrences(hashed, part.where("NOT short"), _fingerprints(), "gram_hashes")]
+        joins = [_occurrences(hashed, part.where("NOT short"), _fingerprints())]
         if short:
-            joins.append(_occurrences(hashed, part.where("short"), F.array_distinct("word_hashes"),
-                                      "word_hashes"))
+            joins.append(_occurrences(hashed, part.where("short"), F.expr(
+                "transform(word_hashes, (h, at) -> named_struct('print', h, 'at', at))")))
         for hits in joins:
             found = hits if found is None else found.unionByName(hits)
     sizes = docs.select("doc_id", F.size(_words()).cast("long").alias("n_words"))
     nothing = F.array().cast("array<string>")
     if found is None:
         return sizes.select("*", F.lit(0).cast("long").alias("n_hit"), nothing.alias("items"))
-    spans = F.expr("transform(starts, s -> named_struct('start', s, 'end', s + length))")
-    covered = ("aggregate(array_sort(flatten(spans)), named_struct('n', 0L, 'to', 0), (a, x) -> "
+    covered = ("aggregate(array_sort(spans), named_struct('n', 0L, 'to', 0), (a, x) -> "
                "named_struct('n', a.n + greatest(x.end - greatest(x.start, a.to), 0), "
                "'to', greatest(a.to, x.end)), a -> a.n)")
     hits = (found.groupBy("doc_id")
-            .agg(F.collect_list(spans).alias("spans"), F.collect_set("items").alias("items"))
+            .agg(F.collect_list("span").alias("spans"), F.collect_set("items").alias("items"))
             .select(F.col("doc_id").alias("_id"), F.expr(covered).alias("n_hit"),
                     F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
     return sizes.join(hits, sizes["doc_id"].eqNullSafe(hits["_id"]), "left").select(

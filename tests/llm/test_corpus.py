@@ -107,6 +107,14 @@ def test_benchmark_overlap_equals_brute_force(spark):
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(held))
 
 
+def test_a_long_text_that_is_all_benchmark(spark):
+    draw = random.Random(12)
+    text = " ".join(words_of(draw, 100_000, among=5_000))
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    [row] = overlap.benchmark_overlap(spark.createDataFrame([(5, text)], DOCS), items).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (100_000, 100_000, ["1"])
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c/\r\n", None), (4, "d", ""),
              (5, "e", "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n\r\n"), (6, "f", "é" * 9000), (7, "g", "\r\n")]
