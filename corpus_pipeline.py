@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.llm import byte_pairs, jobs, language, near_copies, overlap, pii
 from cohortlab.llm.tables import ROW, materialize, numbered, read_table
@@ -18,14 +19,17 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without letters.
+    """Drop documents in no language: null texts and texts without letters. The
+    others get the language that their text tells where lang is null.
 
     Without labelled documents there is no language to tell; the same are dropped."""
     model = language.fit_languages(docs.where(language.is_training()))
     if not model.languages:
         return docs.where(language.has_letters())
-    judged = language.identify(docs, model)
-    return judged.where(judged["lang_pred"] != language.UNDETERMINED).select(docs.columns)
+    own = F.struct(*[c for c in docs.columns if c != "text"]).alias("own")  # apart from the new columns
+    judged = language.identify(docs.select(own, "text"), model).where(F.col("lang_pred") != language.UNDETERMINED)
+    filled = F.col("own").withField("lang", F.coalesce("own.lang", "lang_pred")).alias("own")
+    return judged.select(filled, "text").select("own.*", "text").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
