@@ -40,3 +40,14 @@ def test_likelihoods_of_repeated_and_null_ids(spark):
     path = os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")
     found = likelihood.text_likelihoods(docs, docs["doc_id"] == 1, path).collect()
     assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter([(1, 3), (1, 3), (None, 2), (None, 4)])
+
+
+def test_missing_languages_are_filled(spark):
+    texts = {"en": "the thing with other words that", "de": "der schein und keit ungen auf"}
+    rows = [(i, texts[lang], lang, "own") for i, lang in enumerate([*texts] * 30)]
+    rows += [(900, texts["de"], None, "own"), (901, "12", "de", "own"), (902, texts["en"], "de", "own")]
+    docs = spark.createDataFrame(rows, f"{DOCS}, score string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    found = {r.doc_id: (r.lang, r.score) for r in kept.collect()}
+    assert kept.columns == docs.columns and len(found) == 62
+    assert found[900] == ("de", "own") and found[902] == ("de", "own") and 901 not in found
