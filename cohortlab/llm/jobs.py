@@ -103,10 +103,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The probability of every document, learned from four fifths of them."""
     held_out = F.coalesce(in_fold("doc_id", 5, 1), F.lit(True))
-    return likelihood.text_likelihoods(
-        read_table(spark, root, "documents"), ~held_out,
-        os.path.join(os.path.dirname(vocabulary_path()), "word_bpe_49k.json")).withColumn(
-        "held_out", held_out)
+    found = likelihood.text_likelihoods(read_table(spark, root, "documents"), ~held_out,
+                                        vocabulary_path(name="word_bpe_49k.json"))
+    return found.select("doc_id", held_out.alias("held_out"), *[c for c in found.columns if c != "doc_id"])
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
