@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlab.sources import fs
 
@@ -36,11 +35,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
 def replace_days(df: DataFrame, path: str, day_column: str, days: Sequence[str]) -> None:
     """Write recomputed days (``yyyy-MM-dd``) of a table partitioned by day.
 
+    The rows are computed once, into a hidden folder; only when all of them are
+    there do their days take the place of the old ones. A write that fails or is
+    stopped before leaves the table as it was.
+
     A day that no longer has rows loses those it had: its partition is
-    overwritten with an empty file. Other days stay."""
+    overwritten with an empty file. Such a day is one whose files the write left
+    alone, as every write gives its files new names. Other days stay."""
+    folders = {day: f"{path}/{day_column}={day}" for day in days}
+    files = lambda: {day: fs.file_marks(df.sparkSession, folder) for day, folder in folders.items()}
+    before = files()
     write_partitioned(df, path, [day_column])
-    stored = {name.split("=", 1)[1] for name, is_dir in fs.list_children(df.sparkSession, path)
-              if is_dir and name.startswith(f"{day_column}=")}
-    filled = {r[0] for r in df.select(F.col(day_column).cast("string")).distinct().collect()}
-    for day in sorted(stored.intersection(days) - filled):
-        write_results(df.drop(day_column).limit(0), f"{path}/{day_column}={day}")
+    after = files()
+    for day, folder in folders.items():
+        if before[day] and before[day] == after[day]:
+            write_results(df.drop(day_column).limit(0), folder)

@@ -91,3 +91,26 @@ def test_backfill_rerun_takes_later_logins_and_emptied_days_lose_rows(spark):
     assert read() == [("a", 0), ("b", 1)]
     ret.retention_backfill(spark, log, users("2017-03-08 00:00:00"), out, "2017-03-01", "2017-03-02")
     assert read() == [("a", 1)]
+
+
+def test_a_failed_write_leaves_the_old_days_and_rows_are_computed_once(spark):
+    import pytest
+    from cohortlab.sources.sinks import replace_days
+    out = tempfile.mkdtemp(prefix="days-") + "/t"
+    days = ["2017-03-01", "2017-03-02", "2017-03-03"]
+    rows = lambda *pairs: spark.createDataFrame(pairs, "n int, day string")
+    stored = lambda: sorted(map(tuple, spark.read.schema("n int, day string").parquet(out).collect()))
+    replace_days(rows((1, days[0]), (2, days[1]), (3, days[2])), out, "day", days)
+    broken = rows((4, days[0]), (0, days[1])).repartition(2).selectExpr(
+        "IF(n = 0, raise_error('broken'), n) AS n", "day")
+    with pytest.raises(Exception, match="broken"):
+        replace_days(broken, out, "day", days[:2])
+    assert stored() == [(1, days[0]), (2, days[1]), (3, days[2])]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(n):
+        seen.add(1)
+        return n
+
+    replace_days(rows((5, days[0])).select(F.udf(count, "int")("n").alias("n"), "day"), out, "day", days[:2])
+    assert stored() == [(3, days[2]), (5, days[0])] and seen.value == 1
