@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import Batches, map_batches
+from cohortlab.llm.tables import Batches, map_batches, with_group
 
 END = "\r\n\r\n"
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -57,9 +57,8 @@ def capture_records(pages: DataFrame, date: str, smallest_revisit: int = 0) -> D
     html = F.coalesce(F.col("html"), F.lit(""))
     hashed = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"),
                           F.sha1(html).alias("_sha1"))
-    latest = (pages.select("page_id", F.sha1(html).alias("_sha1"))
-              .groupBy("_sha1").agg(F.max("page_id").alias("_response"), F.count("*").alias("_copies")))
-    known = with_digest(hashed.join(latest, "_sha1"), "_sha1", "_digest")
+    known = with_digest(with_group(hashed, "_sha1", "page_id", F.max("page_id").alias("_response")),
+                        "_sha1", "_digest")
     urn = lambda kind, page: F.concat(F.lit(f"<urn:capture:{kind}:"), page.cast("string"), F.lit(">"))
     size = F.octet_length("html")
     answer = urn("response", F.col("page_id"))
