@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.byte_pairs import SPLIT, byte_symbols
-from cohortlab.llm.tables import ROW, Batches, map_batches, materialize, numbered, slices, with_column
+from cohortlab.llm.tables import ROW, Batches, free_name, map_batches, materialize, numbered, slices, with_column
 
 #: Pairs with at least this share of all documents' pairs are broadcast: at most 1 / share.
 BROADCAST_SHARE = 1 / 200_000
@@ -154,19 +154,20 @@ def with_support(aligned: DataFrame, share: float = BROADCAST_SHARE) -> DataFram
     """The aligned documents with n_best, the links whose pair is the most
     frequent one of its id of a, and count_sum, the sum of the pairs' document
     counts over all links. The columns pairs and times are used up."""
-    rows = numbered(aligned)
+    row = free_name(aligned, ROW)
+    rows = numbered(aligned, row)
     counts = materialize(pair_counts(rows), "pair-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     frequent = F.col("n") >= share * total
-    links = rows.select(ROW, F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
-        ROW, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
+    links = rows.select(row, F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
+        row, F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
     near = links.join(F.broadcast(counts.where(frequent)), "pair", "left")
     sums = [F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
             F.sum(F.col("n") * F.col("times")).alias("count_sum")]
-    known = near.where("n IS NOT NULL").groupBy(ROW).agg(*sums)
-    others = (near.where("n IS NULL").select(ROW, "pair", "times").join(counts.where(~frequent), "pair")
-              .groupBy(ROW).agg(*sums))
-    support = known.unionByName(others).groupBy(ROW).agg(
+    known = near.where("n IS NOT NULL").groupBy(row).agg(*sums)
+    others = (near.where("n IS NULL").select(row, "pair", "times").join(counts.where(~frequent), "pair")
+              .groupBy(row).agg(*sums))
+    support = known.unionByName(others).groupBy(row).agg(
         F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return (rows.drop("pairs", "times", "n_best", "count_sum").join(support, ROW, "left")
-            .na.fill(0, ["n_best", "count_sum"]).drop(ROW))
+    return (rows.drop("pairs", "times", "n_best", "count_sum").join(support, row, "left")
+            .na.fill(0, ["n_best", "count_sum"]).drop(row))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import ROW, numbered
+from cohortlab.llm.tables import ROW, free_name, numbered
 
 WINDOW = 13
 GRAM = 5
@@ -136,7 +136,8 @@ def is_contaminated() -> Column:
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns. Each row
     is judged by its own text, also if its doc_id is null or repeated."""
-    rows = numbered(docs)
-    bad = benchmark_overlap(rows.select(F.col(ROW).alias("doc_id"), "text"), items).where(
-        is_contaminated()).select(F.col("doc_id").alias(ROW))
-    return rows.join(bad, ROW, "left_anti").select(docs.columns)
+    row = free_name(docs, ROW)
+    rows = numbered(docs, row)
+    bad = benchmark_overlap(rows.select(F.col(row).alias("doc_id"), "text"), items).where(
+        is_contaminated()).select(F.col("doc_id").alias(row))
+    return rows.join(bad, row, "left_anti").select(docs.columns)

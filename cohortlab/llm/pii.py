@@ -38,6 +38,17 @@ _MOD_97 = ("aggregate(split(upper(concat(substr(v, 5), substr(v, 1, 4))), ''), 0
            "CASE WHEN c BETWEEN '0' AND '9' THEN (r * 10 + int(c)) % 97 "
            "WHEN c = '' THEN r ELSE (r * 100 + ascii(c) - 55) % 97 END) = 1")
 
+#: Characters of an account number (IBAN), and the countries that use so many.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV", 22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                 for length, countries in _IBAN_LENGTHS.items())
+
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "true", 0.9, "mail|contact|write|kontakt|correo|courriel"),
@@ -48,8 +59,8 @@ KINDS = (
          0.8, "card|visa|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          f"length({_DIGITS}) BETWEEN 8 AND 15", 0.7, "phone|tel|call|mobile|fax|anruf"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         f"exists(array(replace(m, ' ', '')), v -> length(v) <= 34 AND {_MOD_97})",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
+         f"exists(array(replace(m, ' ', '')), v -> {_MOD_97})",
          0.9, "iban|account|konto|cuenta|compte|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          "m NOT RLIKE '^(?:000|666|9)|-00-|0000$'", 0.3, "ssn|social security"),
@@ -84,10 +95,10 @@ def find_spans(docs: DataFrame) -> DataFrame:
     has an empty array. Context is looked for in the 40 characters before a
     span, back to the span of the same kind before it. Spans of one kind never overlap; those of two kinds
     may. A column that is already named spans is replaced."""
-    kept = [c for c in docs.columns if c != "spans"]
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "spans"])  # apart from the new columns
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
-        *[F.col(f"`{c}`") for c in kept], text.alias("_text"),
+        own.alias("_own"), text.alias("_text"),
         *[F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)).alias(f"_{k.name}")
           for k in KINDS])
     measured = found.withColumns({f"_{k.name}_pairs": F.expr(
@@ -98,8 +109,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     placed = measured.withColumns({f"_{k.name}_starts": F.expr(
         f"CASE WHEN _{k.name}_pairs IS NOT NULL THEN {_starts(f'_{k.name}_pairs')} END")
         for k in KINDS})
-    return placed.select(*[F.col(f"`{c}`") for c in kept],
-                         F.flatten(F.array(*[_confirmed(k) for k in KINDS])).alias("spans"))
+    return placed.select("_own.*", F.flatten(F.array(*[_confirmed(k) for k in KINDS])).alias("spans"))
 
 
 def _confirmed(kind: Kind) -> Column:
@@ -134,8 +144,8 @@ def mask(docs: DataFrame) -> DataFrame:
     """The documents with every span that find_spans reports replaced in the
     text by its kind in brackets; all other text and columns stay as they are.
     Spans that overlap are replaced together, by the kind that starts first."""
-    held = docs.withColumnRenamed("spans", "_spans")
-    found = find_spans(held).withColumn("_sorted", F.expr(_SORTED))
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = find_spans(docs.select(own.alias("_rest"), "text")).withColumn("_sorted", F.expr(_SORTED))
     # The last span of a chunk may reach into the next: it is carried over.
     joined = found.withColumn("_joined", F.expr(
         f"CASE WHEN size(_sorted) > 0 THEN transform(array(aggregate({_chunks('_sorted')}, "
@@ -153,8 +163,7 @@ def mask(docs: DataFrame) -> DataFrame:
              f"substring(text, b + 1, element_at(chunk, -1).e - b))), p -> {part})[0])[0])))[0]")
     text = F.expr(f"CASE WHEN _joined IS NULL THEN text ELSE concat(array_join({parts}, ''), "
                   "substring(text, element_at(_joined, -1).e + 1)) END")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in held.columns]).toDF(
-        *docs.columns)
+    return joined.select("_rest.*", text.alias("text")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def span_digests(spans: DataFrame) -> DataFrame:

@@ -33,10 +33,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """The same rows, written once with a number of their own in the column ROW:
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the rows has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str = ROW) -> DataFrame:
+    """The same rows, written once with a number of their own in a new column:
     it tells rows apart whose ids are null or repeated."""
-    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def with_group(rows: DataFrame, key: str, by: str, *measures: Column) -> DataFrame:

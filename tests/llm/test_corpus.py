@@ -133,6 +133,29 @@ def test_archives_round_trip(spark, tmp_path):
                              revisits.get(page))
 
 
+def test_archives_of_many_equal_pages_and_of_none(spark, tmp_path):
+    pages = spark.range(1, 501).selectExpr("id AS page_id", "'u' AS url", "IF(id % 3 = 0, '', 'x') AS html",
+                                           "'own' AS part", "'own' AS _sha1")
+    for name, part in (("some", pages), ("none", pages.limit(0))):
+        warc.write_archives(warc.capture_records(part, "2017-03-01T00:00:00Z"), f"{tmp_path}/{name}")
+        found = warc.capture_digests(warc.assemble_captures(warc.read_archives(spark, f"{tmp_path}/{name}"))).collect()
+        assert len(found) == part.count()
+        response = lambda page: 500 if page % 3 else 498
+        assert all(r.refers_to == (None if r.page_id == response(r.page_id) else response(r.page_id)) for r in found)
+
+
+def test_nearest_vectors_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 20)
+    draw = np.random.default_rng(9)
+    vectors = {i: draw.standard_normal(8 if i % 2 else 5) for i in range(150)}
+    docs = spark.createDataFrame([(i, v.tolist(), "own") for i, v in vectors.items()],
+                                 "vec_id long, embedding array<double>, block string")
+    found = neighbours.nearest(docs, "vec_id % 10 < 2", 100).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {
+        (q, v) for q in vectors if q % 10 < 2 for v in vectors if v != q and v % 2 == q % 2}
+    assert neighbours.nearest(docs.limit(0), "true").count() == 0
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(7)
     vectors = draw.standard_normal((3000, 24))
@@ -151,4 +174,4 @@ def test_nearest_vectors(spark):
         far = np.linalg.norm(vectors - vectors[query], axis=1)
         far[query] = np.inf
         hits += len(set(np.lexsort((np.arange(3000), far))[:10].tolist()) & set(found))
-    assert hits >= 0.9 * 10 * len(near)
+    assert hits >= 0.95 * 10 * len(near)

@@ -51,3 +51,26 @@ def test_missing_languages_are_filled(spark):
     found = {r.doc_id: (r.lang, r.score) for r in kept.collect()}
     assert kept.columns == docs.columns and len(found) == 62
     assert found[900] == ("de", "own") and found[902] == ("de", "own") and 901 not in found
+
+
+def test_a_column_named_like_the_row_number_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "x"), (2, text, "y"), (3, "other words", "z")], "doc_id long, text string, _row string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert {(r.doc_id, r._row) for r in kept.collect()} == {(1, "x"), (3, "z")}
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert [tuple(r) for r in overlap.remove_contaminated(kept, items).collect()] == [(3, "other words", "z")]
+
+
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (2, text("a")), (None, text("b")), (None, text("b")), (4, text("item")), (5, None),
+            (6, "write to a@b.de"), (7, "..."), (7, text("c"))]
+    docs = spark.createDataFrame([(*row, None, "own", i) for i, row in enumerate(rows)], f"{DOCS}, _text string, _row int")
+    spark.createDataFrame([(1, text("item"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for part, expected in ((docs, {(1, text("a")), (None, text("b")), (6, "write to [EMAIL]"), (7, text("c"))}),
+                           (docs.limit(0), set())):
+        part.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        assert {(r.doc_id, r.text) for r in found} == expected and len(found) == len(expected)
+        assert all(r._text == "own" and rows[r._row][0] == r.doc_id and r.decoded == r.text for r in found)

@@ -97,6 +97,22 @@ def test_checksums_and_context_decide_and_masks_hide(spark):
     assert masked[2] == rows[2] and masked[3] is None
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    rows = ["IBAN GB82WEST12345698765432 BIC ABCDEF12", "NO93 8601 1117 947 12",  # made-up accounts
+            "GB82WEST123456987654321", "ZZ82WEST12345698765432"]
+    found = {r.doc_id: [s.value for s in r.spans if s.kind == "iban"] for r in pii.find_spans(texts(spark, rows)).collect()}
+    assert found == {0: ["GB82WEST12345698765432"], 1: ["NO93 8601 1117 947"], 2: [], 3: []}
+
+
+def test_personal_data_beside_clashing_columns(spark):
+    docs = texts(spark, ["a@b.de", None]).selectExpr("'own' AS _text", "*", "1 AS _email", "2 AS _own", "3 AS _rest",
+                                                     "4 AS _joined")
+    assert [tuple(r) for r in pii.mask(docs).orderBy("doc_id").collect()] == [
+        ("own", 0, "[EMAIL]", 1, 2, 3, 4), ("own", 1, None, 1, 2, 3, 4)]
+    assert pii.find_spans(docs).columns == [*docs.columns, "spans"]
+    assert pii.mask(docs.limit(0)).count() == 0
+
+
 def test_masks_cover_every_reported_span(spark):
     draw = random.Random(8)  # all numbers and addresses here are made up for the test
     rows = ["call +33.1.42.68.53.00 now", "é🙂 1.2.3.4@x.de, 10.0.0.1", None, "", "a@b.c " * 500]
