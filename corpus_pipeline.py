@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import byte_pairs, jobs, language, near_copies, overlap, pii
-from cohortlab.llm.tables import ROW, materialize, numbered, read_table
+from cohortlab.llm.tables import ROW, free_name, materialize, numbered, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -35,9 +35,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies;
     of repeated rows one stays, and rows without a doc_id are judged alike."""
-    rows = numbered(docs)
-    kept = near_copies.judged(rows).where("kept").select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    row = free_name(docs, ROW)
+    rows = numbered(docs, row)
+    judged = near_copies.judged(rows.select(F.col(row).alias(ROW), "doc_id", "text"))
+    return rows.join(judged.where("kept").select(F.col(ROW).alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
