@@ -3,6 +3,8 @@ nulls, case variants and ties. The ids and rows are made up for the test."""
 
 import datetime as dt
 
+from cohortlab.functions.catalog import REGISTER
+from cohortlab.operators import events as ev
 from cohortlab.operators import purchase as pur
 from cohortlab.operators import users as us
 from cohortlab.plans import retention as ret
@@ -107,3 +109,16 @@ def test_user_table_dedup_ties_and_case(spark):
     assert got["kkb"]["signup_date"] is None
     lifetimes = {r["user_id"]: r["lifetime_days"] for r in us.user_lifetime(us.user_table_dedup(users)).collect()}
     assert lifetimes == {"kka": 1, "kkb": None}
+
+
+def test_day_retention_of_cohorts(spark):
+    day, register = (lambda n: dt.date(2017, 3, n)), "-".join(map(str, REGISTER))
+    events = [("a", register, 1), ("a", "9-9", 1), ("a", "9-9", 3), ("a", "9-9", 3),  # a repeated row
+              ("b", register, 1), ("b", "9-9", 5),  # active after the last day only
+              ("c", register, 4), ("c", "9-9", 2),  # active before registering
+              ("d", "9-9", 2)]  # never registered
+    frame = spark.createDataFrame([(u, code, day(n)) for u, code, n in events],
+                                  "user_id string, code string, event_date date")
+    got = {tuple(r) for r in ev.cohort_day_retention(frame, "2017-03-01", "2017-03-04").collect()}
+    assert got == {(day(1), 0, 2, 2, 1.0), (day(1), 1, 2, 0, 0.0), (day(1), 2, 2, 1, 0.5),
+                   (day(1), 3, 2, 0, 0.0), (day(4), 0, 1, 1, 1.0)}
