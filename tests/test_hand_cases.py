@@ -4,6 +4,8 @@ nulls, case variants and ties. The ids and rows are made up for the test."""
 import datetime as dt
 
 from cohortlab.functions.catalog import REGISTER
+from cohortlab.functions.schemas import USER_CURRENCY_SCHEMA
+from cohortlab.operators import currency as cur
 from cohortlab.operators import events as ev
 from cohortlab.operators import purchase as pur
 from cohortlab.operators import users as us
@@ -122,3 +124,18 @@ def test_day_retention_of_cohorts(spark):
     got = {tuple(r) for r in ev.cohort_day_retention(frame, "2017-03-01", "2017-03-04").collect()}
     assert got == {(day(1), 0, 2, 2, 1.0), (day(1), 1, 2, 0, 0.0), (day(1), 2, 2, 1, 0.5),
                    (day(1), 3, 2, 0, 0.0), (day(4), 0, 1, 1, 1.0)}
+
+
+def test_cash_reconciliation_hand_case(spark):
+    buy = lambda user, time, cash, **more: dict(channeluserid=user, now_2=time, logid=2, logdetailid=1, usecash=cash, **more)
+    log = log_frame(spark, [
+        buy("A", "2017-03-01 10:00:00", 50), buy("a", "2017-03-01 10:00:00", 50, hh="11"),  # delivered again
+        buy("a", "2017-03-01 23:59:59", 20), buy("a", "2017-03-02 00:00:00", 5), buy("b", "2017-03-01 09:00:00", None),
+        buy(None, "2017-03-01 09:00:00", 9), buy("c", None, 9)])
+    charges = spark.createDataFrame([
+        ("2017-03-01", "A", 0, 0, 60, 0, 0), ("2017-03-01", "a", 0, 0, 60, 0, 0), ("2017-03-01", "a", 1, 0, 10, 0, 0),
+        ("2017-03-01", "d", 0, 0, 7, 0, 0), ("not a date", "d", 0, 0, 7, 0, 0), ("2017-03-02", "d", 0, 0, None, 0, 0)],
+        USER_CURRENCY_SCHEMA)
+    got = {tuple(r) for r in cur.cash_reconciliation(log, charges).collect()}
+    assert got == {(dt.date(2017, 3, 1), "a", 70, 70, 0), (dt.date(2017, 3, 2), "a", 5, 0, 5),
+                   (dt.date(2017, 3, 1), "d", 0, 7, -7)}
