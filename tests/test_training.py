@@ -102,6 +102,28 @@ def test_blocks_add_up_in_a_tree(spark):
         train.fit_adam(empty, [random_network([4, 1], 1)], 1)
 
 
+def test_a_training_step_is_one_stage(spark):
+    blocks = train.training_blocks(_planted(spark, 300), "user_id", "features", "label", rows_per_block=10)
+    net = random_network([4, 3, 1], 1)
+    train.mean_loss(blocks, [net])  # the blocks are laid out with the first sum
+    context = spark.sparkContext
+    context.setJobGroup("one step", "one step")
+    train.fit_adam(blocks, [net], 1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("one step")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert len([stage for stage in stages if stage and stage.numCompletedTasks]) == 1
+
+
+def test_counts_are_held_in_a_byte(spark):
+    df = _planted(spark, 50)
+    held = train.training_blocks(df, "user_id", "features", "label").rows.first()[1]
+    assert held.dtype == np.uint8 and sorted(held.tolist()) == sorted(r["features"] for r in df.collect())
+    for values in ([0.5, 1.0], [-1e12, 3.0], [np.nan, 1.0], [np.inf, 0.0], [-300.0, 70000.0]):
+        assert np.array_equal(train._narrow(np.array([values])), [values], equal_nan=True)
+
+
 def test_networks_that_learn_together_learn_as_alone(spark):
     blocks = train.training_blocks(_planted(spark, 200), "user_id", "features", "label", rows_per_block=90)
     nets = [random_network([4, 6, 1], 5, spread=spread) for spread in (1.0, 0.1)]
