@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cohortlab.functions.schemas import GAME_LOG_SCHEMA
 from cohortlab.models import prepare
 from cohortlab.operators import events as ev
 from cohortlab.operators import sketches
+from cohortlab.operators.quality import log_quality_report
 from cohortlab.sources import tables
 
 
@@ -150,3 +152,15 @@ def test_many_to_one_join_splits_hot_keys(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_repeats_are_found_by_a_short_digest_of_the_content(spark):
+    # Made-up rows: texts and nulls that would look alike if they were only joined.
+    texts = [("a", None), (None, "a"), ("a,b", ""), ("a", "b"), ("", None), (None, None), ("null", None), ("a", None)]
+    values = [{"channeluserid": "u", "logid": 1, "logdetailid": 1, "prevnickname": old, "updatenickname": new,
+               "dt": "2017-03-01", "hh": "00"} for old, new in texts]
+    log = spark.createDataFrame([tuple(row.get(name) for name in GAME_LOG_SCHEMA.fieldNames()) for row in values],
+                                GAME_LOG_SCHEMA)
+    report = log_quality_report(log, spark.createDataFrame([(1, 1)], "logid int, logdetailid int"))
+    assert report.first()["repeats"] == 1
+    assert "hashpartitioning(channeluserid" not in report._jdf.queryExecution().executedPlan().toString()
