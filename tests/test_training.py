@@ -134,6 +134,21 @@ def test_networks_that_learn_together_learn_as_alone(spark):
         assert np.array_equal(fitted.flat(), alone.flat()) and history.losses == own.losses
 
 
+def test_single_precision_learns_the_same(spark):
+    blocks = train.training_blocks(_planted(spark), "user_id", "features", "label")
+    net = random_network([4, 8, 1], 42, init="glorot")
+    net.shift, net.scale = train.feature_scaler(blocks)
+    [(exact, losses)], [(fitted, found)] = (train.fit_adam(blocks, [net], 50, 0.05, single=single)
+                                            for single in (False, True))
+    assert fitted.flat().dtype == float and np.allclose(fitted.flat(), exact.flat(), atol=1e-3)
+    assert np.allclose(found.losses, losses.losses, rtol=1e-4)
+    # a row that is wrong with a probability of 1 - 1e-11 has its full loss and gradient
+    net.biases[-1][:] = 25.0
+    x, y = np.ones((1, 4)), np.zeros(1)
+    for a, b in zip(net.log_loss_grad(x, y), net.with_flat(net.flat().astype(np.float32)).log_loss_grad(x, y)):
+        assert np.allclose(a, b, rtol=1e-4, atol=1e-5) and np.any(b)
+
+
 @pytest.mark.parametrize("per_turn", [3, 50])
 def test_minibatch_descent_equals_a_plain_loop(spark, per_turn):
     rng = np.random.default_rng(4)
