@@ -284,7 +284,7 @@ def test_purchase_train_job_meets_majority_bar(spark, sf001):
 def test_models_follow_their_input_tables(spark, sf0001, monkeypatch):
     root = tempfile.mkdtemp(prefix="warehouse-")
     for name in ("game_log", "user_info", "embeddings"):
-        shutil.copy(f"{sf0001}/{name}.parquet", root)
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{root}/{name}.parquet")
     trained = []
     fit = modeling.fit_retention
     monkeypatch.setattr(modeling, "fit_retention", lambda *args: trained.append(1) or fit(*args, steps=3))
